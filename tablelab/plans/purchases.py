@@ -98,6 +98,32 @@ def purchase_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_top_products(
+    spark: SparkSession, data_dir: str, share: float = 0.01, slack: float = 0.001
+) -> DataFrame:
+    """Products on at least ``share`` of the valid lines, found with bounded memory.
+
+    A frequent-items pass (a Misra-Gries style summary, at most about ``1 / (share -
+    slack)`` counters per task) names every product that could reach ``share - slack`` of
+    the lines. A second pass counts only those candidates, exactly, together with the
+    number of valid lines; products at or above ``share`` are reported.
+    """
+    valid = valid_purchases(parse_purchases(load(spark, data_dir, "purchase_log")))
+    found = valid.select("product").stat.freqItems(["product"], support=share - slack).first()
+    candidates = [c for c in (found[0] if found else []) if c is not None]
+    counts = valid.agg(
+        F.count(F.lit(1)).alias("m"),
+        *[
+            F.count(F.when(F.col("product") == F.lit(c), 1)).alias(f"c{i}")
+            for i, c in enumerate(candidates)
+        ],
+    ).first()
+    m = counts["m"]
+    rows = [(c, int(counts[f"c{i}"])) for i, c in enumerate(candidates)]
+    rows = [r for r in rows if r[1] >= share * m and r[1] > 0]
+    return spark.createDataFrame(rows, "product string, approx_purchases bigint")
+
+
 # DuckDB statements stating the same results over the raw table, for tests.
 PURCHASE_LINES_SQL = r"""
 WITH s AS (
