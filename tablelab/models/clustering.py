@@ -71,9 +71,24 @@ def fit_kmeans(
     )
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     for it in range(max_refine):
-        assigned = assign(points, "__f", centers, "__c", None)
+        assigned = assign(points, "__f", centers, "__c", "__d")
         means = _means(assigned, "__f", dim, "__c")
-        # An empty cluster keeps its centre.
+        missing = [i for i in range(k) if i not in means]
+        if missing:
+            # Restart empty (or never started) clusters at the points farthest from their
+            # centres; only as many rows as clusters are missing reach the driver.
+            far = (
+                assigned.select("__f", "__d").distinct()
+                .orderBy(F.desc("__d")).limit(len(missing)).collect()
+            )
+            far = [[float(x) for x in r["__f"]] for r in far if r["__d"] > 0]
+            if far:
+                new = [means.get(i) for i in range(k)]
+                for i, p in zip(missing, far):
+                    new[i] = p
+                centers = [c if c is not None else centers[i] for i, c in enumerate(new)
+                           if c is not None or i < len(centers)]
+                continue
         new = [means.get(i, centers[i]) for i in range(len(centers))]
         moved = max(abs(a - b) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1))
         centers = new
