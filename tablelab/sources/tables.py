@@ -22,3 +22,18 @@ def load_as_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with every column cast to text, as a headed text file would load."""
     df = load(spark, data_dir, name)
     return df.select(*[df[c].cast("string").alias(c) for c in df.columns])
+
+
+def stream_reader(spark: SparkSession, data_dir: str, name: str, schema: str, **options):
+    """A streaming reader over the table ``name``: its folder when the table is a folder
+    of files, else the data folder filtered to the table's one file."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
