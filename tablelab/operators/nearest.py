@@ -37,6 +37,8 @@ def nearest_matches(
         p.distinct().withColumn("is_cand", F.lit(False))
         .unionByName(c.distinct().withColumn("is_cand", F.lit(True)))
     )
+    # Distinct values feed the range planning and the matching; compute them once.
+    values = values.checkpoint()
     ranges = plan_ranges(values, "v", rows_per_range)
     b = _with_bucket(values, ranges)
     cand = F.when(F.col("is_cand"), F.col("v"))

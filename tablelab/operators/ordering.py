@@ -5,7 +5,8 @@ A log whose line order has meaning is ordered by an explicit, unique numeric col
 window would pull the whole table into one task, so positions are computed in ranges:
 
 1. approximate quantiles of the order column give range boundaries, so that each range
-   holds about ``rows_per_bucket`` rows (one aggregate pass, a bounded list);
+   holds at most about ``rows_per_bucket`` rows and there are at least two ranges per
+   core (one aggregate pass, a bounded list);
 2. each row gets its range with a binary search (``Bucketizer``);
 3. rows are counted per range (and per key, for positions within a key) and the counts
    are prefix-summed into offsets over a table that has one row per range;
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+MIN_ROWS_PER_BUCKET = 10_000
 _BUCKET = "__range_bucket"
 _OFFSET = "__range_offset"
 
@@ -47,7 +49,9 @@ def plan_ranges(
 ) -> Ranges:
     """Count the rows and pick range boundaries over ``order_col`` (two small actions)."""
     n = df.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
+    # Enough ranges to bound each task, and at least two per core once the log is not tiny.
+    parallel = df.sparkSession.sparkContext.defaultParallelism * 2
+    buckets = max(1, math.ceil(n / rows_per_bucket), min(parallel, n // MIN_ROWS_PER_BUCKET))
     inner: list[float] = []
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
@@ -60,12 +64,13 @@ def plan_ranges(
 
 def _with_bucket(df: DataFrame, ranges: Ranges) -> DataFrame:
     if len(ranges.splits) == 2:
-        return df.withColumn(_BUCKET, F.lit(0.0))
+        return df.withColumn(_BUCKET, F.lit(0))
     src = "__range_key"
     b = Bucketizer(
         splits=list(ranges.splits), inputCol=src, outputCol=_BUCKET, handleInvalid="keep"
     )
-    return b.transform(df.withColumn(src, F.col(ranges.column).cast("double"))).drop(src)
+    out = b.transform(df.withColumn(src, F.col(ranges.column).cast("double")))
+    return out.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(src)
 
 
 def with_position(
@@ -192,6 +197,8 @@ def holdout_assign(
     eligible = F.col(key_position).between(start, stop)
     threshold = None
     if max_test > 0:
+        # The positions feed two jobs (the cap and the result); compute them once.
+        df = df.checkpoint()
         threshold = first_rows_threshold(df.where(eligible), order_by, max_test, ranges)
     test = _capped(eligible, order_by, threshold)
     return df.withColumn(name, F.when(test, "test").otherwise("base"))
@@ -215,6 +222,9 @@ def holdout_tests(
     """
     ranges = ranges or plan_ranges(df, order_by)
     pos = df if positioned else with_position(df, order_by, [key], name=key_position, ranges=ranges)
+    if max_test > 0:
+        # The positions feed one cap job per holdout and the result; compute them once.
+        pos = pos.checkpoint()
     parts = []
     for split_name, start, stop in holdouts:
         eligible = F.col(key_position).between(start, stop)

@@ -1,17 +1,19 @@
 """Face image jobs: the long pixel matrix, principal components ("eigenfaces"), their
 50 by 50 grids, and the projection of every image onto them.
 
-Components come from ``pyspark.ml.feature.PCA``: the covariance of the 2,500 pixels is
-aggregated across the cluster, and only the 2,500 by 2,500 matrix (fixed by the image
-size, not by the number of images) is decomposed on the driver.
+The covariance of the 2,500 pixels is aggregated across the cluster, and only the 2,500
+by 2,500 matrix (fixed by the image size, not by the number of images) is decomposed on
+the driver.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg import Vectors as MLlibVectors
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,21 +38,32 @@ def usable_images(spark: SparkSession, data_dir: str) -> DataFrame:
     faces = load(spark, data_dir, "face_images").select("image_id", "pixels")
     full = F.col("pixels").isNotNull() & (F.size("pixels") == PIXELS)
     return faces.where(full & ~F.exists("pixels", lambda x: x.isNull())).select(
-        "image_id", array_to_vector(F.col("pixels").cast("array<double>")).alias("vec")
+        "image_id", F.col("pixels").cast("array<double>").alias("pixels")
     )
 
 
 def fit_components(images: DataFrame, k: int = COMPONENTS):
-    """The PCA model and its components as a (pixels x k) array with fixed signs: each
-    component's entry of largest magnitude is positive (ties: lowest pixel index)."""
-    model = PCA(k=k, inputCol="vec", outputCol="proj").fit(images)
-    pc = model.pc.toArray()
-    signs = np.ones(pc.shape[1])
+    """Mean vector and the (pixels x k) leading eigenvectors of the sample covariance.
+
+    The covariance is tree-aggregated across the cluster (``RowMatrix``); its
+    eigendecomposition runs on the driver with LAPACK, on a matrix whose size is fixed by
+    the image size. Each component's entry of largest magnitude is made positive (ties:
+    lowest pixel index).
+    """
+    rows = images.select("pixels").rdd.map(lambda r: MLlibVectors.dense(r.pixels))
+    mat = RowMatrix(rows)
+    cov = mat.computeCovariance().toArray()
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1][:k]
+    pc = vecs[:, order]
     for j in range(pc.shape[1]):
-        col = pc[:, j]
-        i = int(np.argmax(np.abs(col)))
-        signs[j] = 1.0 if col[i] >= 0 else -1.0
-    return model, pc * signs, signs
+        i = int(np.argmax(np.abs(pc[:, j])))
+        if pc[i, j] < 0:
+            pc[:, j] = -pc[:, j]
+    mean = images.select(
+        Summarizer.mean(array_to_vector("pixels")).alias("m")
+    ).first()["m"].toArray()
+    return mean, pc
 
 
 def loadings_frame(spark: SparkSession, pc: np.ndarray) -> DataFrame:
@@ -79,7 +92,7 @@ def face_component_loadings(
 ) -> DataFrame:
     """The ten leading principal components as a pixel-by-component loading matrix,
     also written as comma-separated text."""
-    _, pc, _ = fit_components(usable_images(spark, data_dir))
+    _, pc = fit_components(usable_images(spark, data_dir))
     out = loadings_frame(spark, pc)
     write_matrix_text(out, matrix_to or run_dir(spark, "face_components"))
     return out
@@ -87,7 +100,7 @@ def face_component_loadings(
 
 def eigenface_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component laid out row by row as a 50 by 50 grid."""
-    _, pc, _ = fit_components(usable_images(spark, data_dir))
+    _, pc = fit_components(usable_images(spark, data_dir))
     return to_grid(loadings_frame(spark, pc), WIDTH)
 
 
@@ -101,22 +114,32 @@ def to_grid(loadings: DataFrame, width: int) -> DataFrame:
     )
 
 
+def project(images: DataFrame, mean: np.ndarray, pc: np.ndarray) -> DataFrame:
+    """(image_id, component, score): each image minus the mean, times each component.
+
+    Arrow batches of images are multiplied with NumPy; the mean and the components travel
+    with the function (their size is fixed by the image size).
+    """
+    k = pc.shape[1]
+
+    def scores(batches):
+        for pdf in batches:
+            x = np.stack(pdf["pixels"].to_numpy()) if len(pdf) else np.zeros((0, len(mean)))
+            s = (x - mean) @ pc
+            yield pd.DataFrame({
+                "image_id": np.repeat(pdf["image_id"].to_numpy(), k),
+                "component": np.tile(np.arange(k, dtype=np.int32), len(pdf)),
+                "score": s.reshape(-1),
+            })
+
+    return images.mapInPandas(scores, "image_id bigint, component int, score double")
+
+
 def face_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every usable image on the ten components, after centring on the mean."""
     images = usable_images(spark, data_dir)
-    model, pc, signs = fit_components(images)
-    mean = images.select(Summarizer.mean(F.col("vec")).alias("m")).first()["m"].toArray()
-    offsets = (mean @ pc).tolist()
-    proj = model.transform(images).select("image_id", vector_to_array("proj").alias("p"))
-    # Scores = sign * (x . raw component) - mean . signed component.
-    return proj.select(
-        "image_id", F.posexplode("p").alias("component", "raw")
-    ).select(
-        "image_id",
-        F.col("component").cast("int"),
-        (F.col("raw") * F.element_at(F.lit(signs.tolist()), F.col("component") + 1)
-         - F.element_at(F.lit(offsets), F.col("component") + 1)).alias("score"),
-    )
+    mean, pc = fit_components(images)
+    return project(images, mean, pc)
 
 
 # DuckDB statement for tests.

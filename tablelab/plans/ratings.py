@@ -81,7 +81,8 @@ def assign_splits(df: DataFrame, k: int = FOLDS, cap: int = HOLDOUT_CAP) -> Data
     """One row per (split, input row): the ``k`` folds ``u1..uk`` and the holdouts."""
     ranges = plan_ranges(df, ORDER)
     folded = kfold_assign(df, ORDER, k, ranges=ranges)
-    positioned = with_position(folded, ORDER, [KEY], name="__upos", ranges=ranges)
+    # The positions feed the two cap jobs and the written splits; compute them once.
+    positioned = with_position(folded, ORDER, [KEY], name="__upos", ranges=ranges).checkpoint()
     sets = [
         F.struct(
             F.lit(f"u{i}").alias("split_name"),
@@ -130,17 +131,16 @@ def read_splits(spark: SparkSession, path: str) -> DataFrame:
 def ratings_split_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the five folds and two holdouts as sorted text files and return what was
-    written, one row per split and input row."""
+    """Write the five folds and two holdouts as sorted text files and return the same
+    rows, one per split and input row."""
     out_dir = out_dir or run_dir(spark, "rating_splits")
     df = _ratings(spark, data_dir)
     splits = assign_splits(df).select(
         "user_id", "movie_id", "rating", "rated_at", "line_no", "split_name", "set_name"
     )
     write_splits(splits, out_dir)
-    return read_splits(spark, out_dir).select(
-        "split_name", "set_name", *RATING_COLUMNS
-    )
+    # The splits come from checkpointed positions, so this does not redo the numbering.
+    return splits.select("split_name", "set_name", *RATING_COLUMNS)
 
 
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
