@@ -12,7 +12,7 @@ that occur; a class that is only predicted has no metrics but still lowers accur
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,37 +26,49 @@ def confusion_matrix(
     ).agg(F.count(F.lit(1)).alias("count"))
 
 
+def _per_class(cm: DataFrame) -> DataFrame:
+    """(class, support, predicted, tp) for every class seen as a label or a prediction.
+
+    Each confusion cell counts once as an actual class and once as a predicted class, so
+    one grouping gives all three counts with no join.
+    """
+    roles = F.explode(F.array(
+        F.struct(F.col("label").alias("c"), F.col("count").alias("actual"),
+                 F.lit(0).cast("bigint").alias("pred"),
+                 F.when(F.col("label") == F.col("prediction"), F.col("count"))
+                 .otherwise(0).alias("hit")),
+        F.struct(F.col("prediction").alias("c"), F.lit(0).cast("bigint").alias("actual"),
+                 F.col("count").alias("pred"), F.lit(0).cast("bigint").alias("hit")),
+    ))
+    return cm.select(roles.alias("r")).groupBy(F.col("r.c").alias("label")).agg(
+        F.sum("r.actual").alias("support"),
+        F.sum("r.pred").alias("predicted"),
+        F.sum("r.hit").alias("tp"),
+    )
+
+
 def class_metrics_from_counts(cm: DataFrame, beta: float = 1.0) -> DataFrame:
     """Per-label support, precision, recall, false-positive rate and F-measure."""
-    per_label = cm.groupBy("label").agg(
-        F.sum("count").alias("support"),
-        F.coalesce(
-            F.sum(F.when(F.col("label") == F.col("prediction"), F.col("count"))), F.lit(0)
-        ).alias("tp"),
-    )
-    per_pred = cm.groupBy(F.col("prediction").alias("p")).agg(
-        F.sum("count").alias("predicted")
-    )
-    total = cm.agg(F.sum("count").alias("n"))
+    per = _per_class(cm)
+    # One row per class: a handful of rows, so one window over them is small.
+    n = F.sum("support").over(Window.partitionBy())
     b2 = float(beta) ** 2
-    # ``total`` is a global aggregate of one row.
-    joined = per_label.join(per_pred, per_label.label == per_pred.p, "left").crossJoin(total)
-    predicted = F.coalesce(F.col("predicted"), F.lit(0))
-    precision = F.when(predicted == 0, F.lit(0.0)).otherwise(F.col("tp") / predicted)
+    precision = F.when(F.col("predicted") == 0, F.lit(0.0)).otherwise(
+        F.col("tp") / F.col("predicted")
+    )
     recall = F.col("tp") / F.col("support")
     fpr = F.when(F.col("n") == F.col("support"), F.lit(None).cast("double")).otherwise(
-        (predicted - F.col("tp")) / (F.col("n") - F.col("support"))
+        (F.col("predicted") - F.col("tp")) / (F.col("n") - F.col("support"))
     )
-    out = joined.select(
+    out = per.withColumn("n", n).where(F.col("support") > 0).select(
         "label",
         F.col("support").cast("bigint").alias("support"),
-        precision.alias("precision"),
+        precision.cast("double").alias("precision"),
         recall.cast("double").alias("recall"),
         fpr.cast("double").alias("false_positive_rate"),
+        F.col("tp"),
     )
-    f = F.when(
-        (F.col("precision") == 0) & (F.col("recall") == 0), F.lit(0.0)
-    ).otherwise(
+    f = F.when((F.col("precision") == 0) & (F.col("recall") == 0), F.lit(0.0)).otherwise(
         (1 + b2) * F.col("precision") * F.col("recall")
         / (b2 * F.col("precision") + F.col("recall"))
     )
@@ -66,17 +78,19 @@ def class_metrics_from_counts(cm: DataFrame, beta: float = 1.0) -> DataFrame:
 def class_metrics(
     df: DataFrame, label: str = "label", prediction: str = "prediction", beta: float = 1.0
 ) -> DataFrame:
-    return class_metrics_from_counts(confusion_matrix(df, label, prediction), beta)
+    return class_metrics_from_counts(confusion_matrix(df, label, prediction), beta).drop("tp")
 
 
 def summary_metrics_from_counts(cm: DataFrame, beta: float = 1.0) -> DataFrame:
-    """One row: n, accuracy and support-weighted precision, recall, F-measure and FPR."""
+    """One row: n, accuracy and support-weighted precision, recall, F-measure and FPR.
+
+    Every correct pair has a label class, so accuracy is the sum of the classes' true
+    positives over n, and the whole row is one aggregate over the per-class rows.
+    """
     per_class = class_metrics_from_counts(cm, beta)
-    overall = cm.agg(
-        F.sum("count").alias("n"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("count"))).alias("hits"),
-    )
-    weighted = per_class.agg(
+    agg = per_class.agg(
+        F.sum("support").alias("n"),
+        F.sum("tp").alias("hits"),
         F.sum(F.col("support") * F.col("precision")).alias("wp"),
         F.sum(F.col("support") * F.col("recall")).alias("wr"),
         F.sum(F.col("support") * F.col("f1")).alias("wf"),
@@ -85,10 +99,9 @@ def summary_metrics_from_counts(cm: DataFrame, beta: float = 1.0) -> DataFrame:
     )
     n = F.col("n")
     ok = F.coalesce(n, F.lit(0)) > 0
-    # Both sides are global aggregates of exactly one row.
-    return overall.crossJoin(weighted).select(
+    return agg.select(
         F.coalesce(n, F.lit(0)).cast("bigint").alias("n"),
-        F.when(ok, F.coalesce(F.col("hits"), F.lit(0)) / n).cast("double").alias("accuracy"),
+        F.when(ok, F.col("hits") / n).cast("double").alias("accuracy"),
         F.when(ok, F.col("wp") / n).cast("double").alias("weighted_precision"),
         F.when(ok, F.col("wr") / n).cast("double").alias("weighted_recall"),
         F.when(ok, F.col("wf") / n).cast("double").alias("weighted_f1"),

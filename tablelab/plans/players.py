@@ -27,30 +27,26 @@ def unpack_series(
     The line holds ``length`` periods, then ``length`` values of each measure. Periods
     whose values are missing or do not parse are dropped.
     """
-    fields = F.split(line, ",", -1)
     others = [c for c in df.columns if c != line]
-
-    def season(i):
-        year = trim_ws(F.get(fields, i))
-        vals = [trim_ws(F.get(fields, i + length * (k + 1))) for k in range(len(measures))]
-        ok = year.rlike(INTEGER_PATTERN)
-        for v in vals:
-            ok = ok & v.rlike(DECIMAL_PATTERN)
-        return F.when(
-            F.coalesce(ok, F.lit(False)),
-            F.struct(
-                year.try_cast("int").alias(period),
-                *[v.try_cast("double").alias(m) for v, m in zip(vals, measures)],
-            ),
-        )
-
-    packed = F.filter(F.array(*[season(i) for i in range(length)]), lambda s: s.isNotNull())
-    return (
-        df.where(F.col(line).isNotNull())
-        .select(*others, F.explode(packed).alias("__s"))
-        .select(*others, "__s.*")
-        .where(F.col(period).isNotNull())
+    split = df.where(F.col(line).isNotNull()).select(
+        *others, F.split(line, ",", -1).alias("__f")
+    )
+    seasons = split.select(
+        *others, "__f", F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("__i")
     )
+    texts = [trim_ws(F.get("__f", F.col("__i")))] + [
+        trim_ws(F.get("__f", F.col("__i") + length * (k + 1))) for k in range(len(measures))
+    ]
+    cols = [c.alias(f"__t{k}") for k, c in enumerate(texts)]
+    t = seasons.select(*others, *cols)
+    ok = F.col("__t0").rlike(INTEGER_PATTERN)
+    for k in range(1, len(measures) + 1):
+        ok = ok & F.col(f"__t{k}").rlike(DECIMAL_PATTERN)
+    return t.where(F.coalesce(ok, F.lit(False))).select(
+        *others,
+        F.col("__t0").try_cast("int").alias(period),
+        *[F.col(f"__t{k + 1}").try_cast("double").alias(m) for k, m in enumerate(measures)],
+    ).where(F.col(period).isNotNull())
 
 
 def player_career_series(spark: SparkSession, data_dir: str) -> DataFrame:
