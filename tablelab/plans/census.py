@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.fields import INTEGER_PATTERN, split_fields
+from tablelab.functions.fields import INTEGER_PATTERN, count_fields, split_fields
 from tablelab.models.clustering import assign, fit_kmeans
 from tablelab.operators.dictionaries import encode_columns, sorted_dictionary
 from tablelab.operators.metrics import (
@@ -60,7 +60,7 @@ POSITIVE_LABEL = ">50K"
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (the split line) and ``field_count``."""
     return lines.withColumn("fields", split_fields("line", SEP)).withColumn(
-        "field_count", F.size("fields").cast("int")
+        "field_count", count_fields("line", SEP).cast("int")
     )
 
 

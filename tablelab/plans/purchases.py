@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.fields import DECIMAL_PATTERN, field, split_fields, trim_ws
+from tablelab.functions.fields import DECIMAL_PATTERN, count_fields, field, split_fields, trim_ws
 from tablelab.operators.summaries import purchase_summary, top_values
 from tablelab.session import run_dir
 from tablelab.sources.tables import load
@@ -25,7 +25,7 @@ def parse_purchases(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``user``, ``product``, ``price``, ``valid`` and ``reason`` to raw lines."""
     fields = split_fields(line, ",")
     price_text = trim_ws(field(fields, 2))
-    enough = F.size(fields) >= 3
+    enough = count_fields(line, ",") >= 3
     numeric = F.coalesce(price_text.rlike(DECIMAL_PATTERN), F.lit(False))
     return lines.select(
         "*",
