@@ -98,6 +98,11 @@ def purchase_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase line that does not parse: file name, the line as read, and why."""
+    return invalid_purchases(parse_purchases(load(spark, data_dir, "purchase_log")))
+
+
 def approx_top_products(
     spark: SparkSession, data_dir: str, share: float = 0.01, slack: float = 0.001
 ) -> DataFrame:
@@ -145,6 +150,22 @@ WHERE n >= 3 AND regexp_matches(price_text, '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0
 
 PURCHASE_RECORDS_SQL = PURCHASE_LINES_SQL
 
+PURCHASE_QUARANTINE_SQL = r"""
+WITH s AS (
+  SELECT file_name, line,
+         CASE WHEN line = '' THEN 1
+              WHEN regexp_replace(line, '(,)+$', '') = '' THEN 0
+              ELSE len(string_split(regexp_replace(line, '(,)+$', ''), ',')) END AS n,
+         regexp_replace(string_split(line, ',')[3], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')
+           AS price_text
+  FROM purchase_log
+)
+SELECT file_name, line,
+       CASE WHEN n < 3 THEN 'fewer than three fields' ELSE 'price is not a decimal number' END AS reason
+FROM s
+WHERE n < 3 OR NOT coalesce(regexp_matches(price_text, '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$'), false)
+"""
+
 PURCHASE_REPORT_SQL = f"""
 WITH v AS ({PURCHASE_LINES_SQL}),
 pp AS (SELECT product, count(*) AS n FROM v GROUP BY product),
