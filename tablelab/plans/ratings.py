@@ -21,6 +21,7 @@ from tablelab.operators.ordering import (
     with_position,
 )
 from tablelab.session import run_dir
+from tablelab.sources.sinks import write_splits as write_sorted_splits
 from tablelab.sources.tables import load
 
 ORDER = "line_no"
@@ -107,18 +108,10 @@ def assign_splits(df: DataFrame, k: int = FOLDS, cap: int = HOLDOUT_CAP) -> Data
 
 def write_splits(splits: DataFrame, path: str) -> None:
     """Write every split's base and test set as tab-separated text under
-    ``path/split_name=<s>/set_name=<base|test>/``, each sorted by user then movie.
-
-    Splits present in ``splits`` replace earlier outputs of the same split; others stay.
-    """
-    (
-        splits.orderBy("split_name", "set_name", KEY, "movie_id", ORDER)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("sep", "\t")
-        .partitionBy("split_name", "set_name")
-        .csv(path)
-    )
+    ``path/split_name=<s>/set_name=<base|test>/``, each sorted by user then movie
+    (numerically, ties in log order). Splits present in ``splits`` replace earlier
+    outputs of the same split; others stay."""
+    write_sorted_splits(splits, path, ["split_name", "set_name"], [KEY, "movie_id", ORDER])
 
 
 def read_splits(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.fields import split_fields
@@ -77,3 +77,58 @@ def _regex_quote(s: str) -> str:
     import re
 
     return re.escape(s)
+
+
+def number_lines(lines: DataFrame, name: str = "line_no") -> DataFrame:
+    """Add gap-free 1-based line numbers to ``read_lines(..., ordered=True)`` output.
+
+    Files are ordered by path and split offset; inside a split the scan order is the line
+    order. Each split gets a rank (one row per split in the ranking, not per line), and
+    the rank and the in-split row number form one numeric key for range positions.
+    """
+    from tablelab.operators.ordering import with_position
+
+    keyed = lines.select(
+        "*",
+        F.col("line_order.file").alias("__file"),
+        F.col("line_order.block").alias("__block"),
+        F.col("line_order.row").bitwiseAND(F.lit((1 << 33) - 1)).alias("__row"),
+    )
+    splits = keyed.select("__file", "__block").distinct()
+    ranked = splits.withColumn(
+        "__split", F.dense_rank().over(Window.orderBy("__file", "__block")).cast("bigint")
+    )
+    numbered = keyed.join(ranked, ["__file", "__block"]).withColumn(
+        "__key", F.shiftleft(F.col("__split"), 33) + F.col("__row")
+    )
+    return with_position(numbered, "__key", name=name).drop(
+        "__file", "__block", "__row", "__split", "__key"
+    )
+
+
+def read_lookup(spark: SparkSession, path: str, sep: str | None = None) -> DataFrame:
+    """A lookup file as ``name, code``: ``name<sep>code`` lines when ``sep`` is given,
+    else one name per line coded by its 0-based position among non-blank lines. Blank
+    lines are skipped and names are trimmed."""
+    from tablelab.functions.fields import trim_ws
+
+    lines = read_lines(spark, path, ordered=True).where(trim_ws("line") != "")
+    if sep is not None:
+        parts = F.split("line", _regex_quote(sep), -1)
+        return lines.select(
+            trim_ws(parts[0]).alias("name"),
+            trim_ws(F.element_at(parts, -1)).try_cast("int").alias("code"),
+        )
+    return number_lines(lines, "__pos").select(
+        trim_ws("line").alias("name"), (F.col("__pos") - 1).cast("int").alias("code")
+    )
+
+
+def read_matrix(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """A numeric text matrix as ``row_idx, col_idx, value`` (0-based), rows in file order."""
+    lines = read_lines(spark, path, ordered=True).where(F.col("line") != "")
+    pos = number_lines(lines, "__pos")
+    return pos.select(
+        (F.col("__pos") - 1).cast("int").alias("row_idx"),
+        F.posexplode(F.split("line", _regex_quote(sep), -1)).alias("col_idx", "__v"),
+    ).select("row_idx", F.col("col_idx").cast("int"), F.col("__v").cast("double").alias("value"))

@@ -4,7 +4,14 @@ import os
 import tempfile
 
 from tablelab.operators.ordering import with_position
-from tablelab.sources.text import read_corpus, read_delimited, read_headed_table, read_lines
+from tablelab.sources.text import (
+    read_corpus,
+    read_delimited,
+    read_headed_table,
+    read_lines,
+    read_lookup,
+    read_matrix,
+)
 
 
 def _write(path, text):
@@ -49,3 +56,19 @@ def test_positions_survive_repartitioning(spark):
     a = {r.line_no: r.position for r in with_position(df, "line_no").collect()}
     b = {r.line_no: r.position for r in with_position(df.repartition(13), "line_no").collect()}
     assert a == b and sorted(a.values()) == list(range(1, len(a) + 1))
+
+
+def test_lookups_and_matrix(spark):
+    root = tempfile.mkdtemp(prefix="lookup-")
+    # Made-up lookup lists in the two layouts, with a blank line and padding.
+    _write(f"{root}/genre.txt", "unknown|0\nAction|1\n Drama |2\n\n")
+    _write(f"{root}/occ.txt", "admin\n\nartist \ndoctor\n")
+    genre = sorted((r.code, r.name) for r in read_lookup(spark, f"{root}/genre.txt", "|").collect())
+    assert genre == [(0, "unknown"), (1, "Action"), (2, "Drama")]
+    occ = sorted((r.code, r.name) for r in read_lookup(spark, f"{root}/occ.txt").collect())
+    assert occ == [(0, "admin"), (1, "artist"), (2, "doctor")]
+    _write(f"{root}/m/part-1.csv", "1,2\n3,4\n")
+    _write(f"{root}/m/part-2.csv", "5,6\n")
+    cells = sorted((r.row_idx, r.col_idx, r.value) for r in read_matrix(
+        spark, [f"{root}/m/part-1.csv", f"{root}/m/part-2.csv"]).collect())
+    assert cells == [(0, 0, 1.0), (0, 1, 2.0), (1, 0, 3.0), (1, 1, 4.0), (2, 0, 5.0), (2, 1, 6.0)]
