@@ -100,3 +100,21 @@ def decode(df: DataFrame, col: str, inverse: DataFrame, out: str) -> DataFrame:
     if inverse.count() <= INLINE_LIMIT:
         d = F.broadcast(d)
     return df.join(d, df[col] == d["__c"], "left").drop("__c")
+
+
+def index_strings(df: DataFrame, input_col: str, output_col: str, keep_nulls: bool = True) -> DataFrame:
+    """Code each value by its rank in descending frequency (0.0 for the most frequent;
+    ties by value). Null values get a null code when ``keep_nulls``; otherwise nulls and
+    values unseen at fit time are errors."""
+    from pyspark.ml.feature import StringIndexer
+
+    indexer = StringIndexer(
+        inputCol=input_col, outputCol=output_col, stringOrderType="frequencyDesc",
+        handleInvalid="keep" if keep_nulls else "error",
+    )
+    out = indexer.fit(df).transform(df)
+    if keep_nulls:
+        out = out.withColumn(
+            output_col, F.when(F.col(input_col).isNotNull(), F.col(output_col))
+        )
+    return out

@@ -8,11 +8,11 @@ as ``[a, b]``. ``character_records`` parses them once and the other jobs reuse i
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.fields import INTEGER_PATTERN, trim_ws
+from tablelab.operators.dictionaries import index_strings
 from tablelab.operators.summaries import profile_counts, value_counts
 from tablelab.sources.tables import load_as_text
 
@@ -74,13 +74,8 @@ def character_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def species_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Species codes by descending frequency (ties by value), from a string indexer."""
     chars = load_as_text(spark, data_dir, "show_characters").select("id", "species")
-    indexer = StringIndexer(
-        inputCol="species", outputCol="__idx", stringOrderType="frequencyDesc",
-        handleInvalid="keep",
-    )
-    model = indexer.fit(chars)
-    return model.transform(chars).select(
-        "id", "species", F.when(F.col("species").isNotNull(), F.col("__idx")).alias("species_index")
+    return index_strings(chars, "species", "species_index").select(
+        "id", "species", "species_index"
     )
 
 

@@ -59,3 +59,20 @@ def test_fields_arity_series_and_grid(spark):
                                   "pixel_index int, component int, loading double")
     grid = sorted((r.y, r.x, r.value) for r in to_grid(cells, 3).collect())
     assert grid == [(0, 0, 1.0), (0, 1, 2.0), (0, 2, 3.0), (1, 0, 4.0), (1, 1, 5.0), (1, 2, 6.0)]
+
+
+def test_index_strings_and_tree(spark):
+    from tablelab.models.trees import assemble, fit_tree, score
+    from tablelab.operators.dictionaries import index_strings
+
+    df = spark.createDataFrame([(i, c) for i, c in enumerate("abcaac")] + [(9, None)], "id int, category string")
+    got = {r.category: r.idx for r in index_strings(df, "category", "idx").collect()}
+    assert got == {"a": 0.0, "c": 1.0, "b": 2.0, None: None}
+    ties = spark.createDataFrame([("z",), ("y",), ("x",)], "category string")
+    assert {r.category: r.idx for r in index_strings(ties, "category", "idx").collect()} == \
+        {"x": 0.0, "y": 1.0, "z": 2.0}
+    rows = spark.createDataFrame([(float(s), 1.0 if 15 <= s < 35 else 0.0) for s in range(1, 51)],
+                                 "size double, cls double")
+    data = assemble(rows, "cls", ["size"])
+    pairs = score(fit_tree(data, maxDepth=3), data).collect()
+    assert all(r.prediction == r.label for r in pairs)
