@@ -10,13 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.mllib.linalg import Vectors as MLlibVectors
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelab.models.components import principal_components
+
 from tablelab.session import run_dir
 from tablelab.sources.tables import load
 
@@ -43,27 +41,8 @@ def usable_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_components(images: DataFrame, k: int = COMPONENTS):
-    """Mean vector and the (pixels x k) leading eigenvectors of the sample covariance.
-
-    The covariance is tree-aggregated across the cluster (``RowMatrix``); its
-    eigendecomposition runs on the driver with LAPACK, on a matrix whose size is fixed by
-    the image size. Each component's entry of largest magnitude is made positive (ties:
-    lowest pixel index).
-    """
-    rows = images.select("pixels").rdd.map(lambda r: MLlibVectors.dense(r.pixels))
-    mat = RowMatrix(rows)
-    cov = mat.computeCovariance().toArray()
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1][:k]
-    pc = vecs[:, order]
-    for j in range(pc.shape[1]):
-        i = int(np.argmax(np.abs(pc[:, j])))
-        if pc[i, j] < 0:
-            pc[:, j] = -pc[:, j]
-    mean = images.select(
-        Summarizer.mean(array_to_vector("pixels")).alias("m")
-    ).first()["m"].toArray()
-    return mean, pc
+    """Mean image and the ``k`` leading components of the usable images."""
+    return principal_components(images, "pixels", k)
 
 
 def loadings_frame(spark: SparkSession, pc: np.ndarray) -> DataFrame:

@@ -76,3 +76,14 @@ def test_index_strings_and_tree(spark):
     data = assemble(rows, "cls", ["size"])
     pairs = score(fit_tree(data, maxDepth=3), data).collect()
     assert all(r.prediction == r.label for r in pairs)
+
+
+def test_principal_components_of_points(spark):
+    import numpy as np
+
+    from tablelab.models.components import principal_components
+
+    df = spark.createDataFrame([([1.0, 1.0],), ([2.0, 2.0],), ([3.0, 3.0],)], "p array<double>")
+    mean, pc = principal_components(df, "p", 1)
+    assert np.allclose(mean, [2.0, 2.0])
+    assert np.allclose(pc[:, 0], [0.70710678, 0.70710678], atol=1e-6)
