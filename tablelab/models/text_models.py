@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelab.models.recommend import dense_ids
+from tablelab.session import checkpointed
 
 HASHED_FEATURES = 1 << 18
 
@@ -43,7 +44,7 @@ def lsa_concepts(weights: DataFrame, doc: str, term: str, weight: str, k: int =
 
     Returns a list of (concept, singular_value, rank, term, loading).
     """
-    ids = dense_ids(weights, term, "__tid").checkpoint()
+    ids = checkpointed(dense_ids(weights, term, "__tid"))
     n_terms = ids.count()
     rows = (
         weights.join(ids, term)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.ordering import _BUCKET, _with_bucket, plan_ranges
+from tablelab.session import checkpointed
 
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 
@@ -38,7 +39,7 @@ def nearest_matches(
         .unionByName(c.distinct().withColumn("is_cand", F.lit(True)))
     )
     # Distinct values feed the range planning and the matching; compute them once.
-    values = values.checkpoint()
+    values = checkpointed(values)
     ranges = plan_ranges(values, "v", rows_per_range)
     b = _with_bucket(values, ranges)
     cand = F.when(F.col("is_cand"), F.col("v"))

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tablelab.session import checkpointed
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MIN_ROWS_PER_BUCKET = 10_000
@@ -198,7 +199,7 @@ def holdout_assign(
     threshold = None
     if max_test > 0:
         # The positions feed two jobs (the cap and the result); compute them once.
-        df = df.checkpoint()
+        df = checkpointed(df)
         threshold = first_rows_threshold(df.where(eligible), order_by, max_test, ranges)
     test = _capped(eligible, order_by, threshold)
     return df.withColumn(name, F.when(test, "test").otherwise("base"))
@@ -224,7 +225,7 @@ def holdout_tests(
     pos = df if positioned else with_position(df, order_by, [key], name=key_position, ranges=ranges)
     if max_test > 0:
         # The positions feed one cap job per holdout and the result; compute them once.
-        pos = pos.checkpoint()
+        pos = checkpointed(pos)
     parts = []
     for split_name, start, stop in holdouts:
         eligible = F.col(key_position).between(start, stop)

@@ -20,7 +20,7 @@ from tablelab.operators.ordering import (
     slice_rows,
     with_position,
 )
-from tablelab.session import run_dir
+from tablelab.session import checkpointed, run_dir
 from tablelab.sources.sinks import write_splits as write_sorted_splits
 from tablelab.sources.tables import load
 
@@ -83,7 +83,7 @@ def assign_splits(df: DataFrame, k: int = FOLDS, cap: int = HOLDOUT_CAP) -> Data
     ranges = plan_ranges(df, ORDER)
     folded = kfold_assign(df, ORDER, k, ranges=ranges)
     # The positions feed the two cap jobs and the written splits; compute them once.
-    positioned = with_position(folded, ORDER, [KEY], name="__upos", ranges=ranges).checkpoint()
+    positioned = checkpointed(with_position(folded, ORDER, [KEY], name="__upos", ranges=ranges))
     sets = [
         F.struct(
             F.lit(f"u{i}").alias("split_name"),

@@ -2,15 +2,16 @@
 
 Jobs that cut lineage, keep streaming progress or write side outputs (quarantined lines,
 split files, matrices) do it under the shared folder the cluster names in
-``spark.checkpoint.dir``. Each run takes a fresh sub-folder, so a job never writes over
-or removes anything it did not create in the same run.
+``spark.checkpoint.dir`` (or, when none is named, a folder inside the SQL warehouse).
+Each run takes a fresh sub-folder, so a job never writes over or removes anything it did
+not create in the same run.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ROOT = "tablelab"
 
@@ -23,14 +24,24 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if conf is None and current is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
+        # No checkpoint folder named: use one inside the warehouse, which a cluster keeps
+        # on shared storage.
+        conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if current is None:
         sc.setCheckpointDir(conf)
     return (conf or current).rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the checkpoint root, with its lineage cut.
+
+    Later jobs read the saved rows instead of recomputing them, and a lost executor does
+    not force a recomputation from the sources.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return "/".join([checkpoint_root(spark), _ROOT, *parts, uuid.uuid4().hex])
