@@ -105,3 +105,19 @@ def purchase_summary(
     return totals.crossJoin(users).select(
         "purchases", "users", "revenue", "top_product", "top_count"
     )
+
+
+def report_lines(summary: DataFrame) -> DataFrame:
+    """The purchase summary as printable report lines (one ``line`` per fact)."""
+    return summary.select(
+        F.explode(
+            F.array(
+                F.format_string("Total purchases: %d", "purchases"),
+                F.format_string("Unique users: %d", "users"),
+                F.format_string("Total revenue: %.2f", "revenue"),
+                F.format_string(
+                    "Most popular product: %s with %d purchases", "top_product", "top_count"
+                ),
+            )
+        ).alias("line")
+    )

@@ -40,3 +40,12 @@ def test_purchase_jobs_match_sql(spark, sf001, scratch_dir):
     assert_same(P.purchase_records(spark, sf001, scratch_dir + "/q2"), con, P.PURCHASE_RECORDS_SQL)
     assert_same(P.top_products(spark, sf001), con, P.TOP_PRODUCTS_SQL)
     assert_same(P.purchase_user_summary(spark, sf001), con, P.PURCHASE_USER_SUMMARY_SQL)
+
+
+def test_report_lines(spark):
+    from tablelab.operators.summaries import report_lines
+
+    df = P.valid_purchases(P.parse_purchases(_lines(spark, ["u1,pen,1.50", "u2,pen,1.50", "u1,lamp,20.00"])))
+    lines = [r.line for r in report_lines(purchase_summary(df)).collect()]
+    assert lines == ["Total purchases: 3", "Unique users: 2", "Total revenue: 23.00",
+                     "Most popular product: pen with 2 purchases"]
