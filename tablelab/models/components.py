@@ -9,6 +9,8 @@ index), so results are reproducible.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -17,12 +19,19 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows folded into one partial covariance before partials are merged.
+ROWS_PER_PARTIAL = 20_000
+
 
 def principal_components(df: DataFrame, col: str, k: int = 10):
     """``(mean, components)``: the column means and a (d x k) array of unit-length,
     mutually orthogonal components by descending variance."""
     arrays = df.select(F.col(col).cast("array<double>").alias("__x"))
-    rows = arrays.rdd.map(lambda r: MLlibVectors.dense(r["__x"]))
+    # Every partition sends a full d-by-d partial sum to the aggregation tree, so use a
+    # number of partitions that grows with the rows rather than with the input splits.
+    n = arrays.count()
+    parts = max(1, min(arrays.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_PARTIAL)))
+    rows = arrays.coalesce(parts).rdd.map(lambda r: MLlibVectors.dense(r["__x"]))
     cov = RowMatrix(rows).computeCovariance().toArray()
     vals, vecs = np.linalg.eigh(cov)
     pc = np.array(vecs[:, np.argsort(vals)[::-1][:k]], copy=True)
