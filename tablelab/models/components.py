@@ -1,10 +1,12 @@
 """Principal components of an array column.
 
-The sample covariance (mean-centred, divisor n - 1) is tree-aggregated across the
-cluster by ``RowMatrix``; only the d-by-d matrix reaches the driver, where LAPACK finds
-its leading eigenvectors. Its size is fixed by the number of columns, not by the number
-of rows. Each component's entry of largest magnitude is made positive (ties: the lowest
-index), so results are reproducible.
+The mean is one ``Summarizer`` pass. Each partition then folds its rows into a centred
+d-by-d Gram matrix with NumPy (Arrow batches through ``mapInPandas``) and emits it as d
+rows; ``Summarizer.sum`` adds the partial rows per row index on the JVM. Only the summed
+d-by-d matrix, whose size is fixed by the number of columns and not by the number of
+rows, reaches the driver, where LAPACK finds its leading eigenvectors. Each component's
+entry of largest magnitude is made positive (ties: the lowest index), so results are
+reproducible.
 """
 
 from __future__ import annotations
@@ -12,32 +14,55 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.mllib.linalg import Vectors as MLlibVectors
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows folded into one partial covariance before partials are merged.
+# Rows folded into one partial Gram matrix before the partials are added.
 ROWS_PER_PARTIAL = 20_000
 
 
+def _centered_gram(arrays: DataFrame, mean: np.ndarray, n: int) -> np.ndarray:
+    d = len(mean)
+
+    def partial(batches):
+        g = np.zeros((d, d))
+        seen = False
+        for pdf in batches:
+            if len(pdf):
+                x = np.stack(pdf["__x"].to_numpy()) - mean
+                g += x.T @ x
+                seen = True
+        if seen:
+            yield pd.DataFrame({"i": np.arange(d, dtype=np.int32), "g": list(g)})
+
+    # Every partition sends a full d-by-d partial, so the number of partitions follows
+    # the rows rather than the input splits.
+    parts = max(1, min(arrays.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_PARTIAL)))
+    partials = arrays.coalesce(parts).mapInPandas(partial, "i int, g array<double>")
+    summed = partials.groupBy("i").agg(Summarizer.sum(array_to_vector("g")).alias("g"))
+    rows = summed.select("i", vector_to_array("g").alias("g")).toPandas()
+    out = np.zeros((d, d))
+    out[rows["i"].to_numpy()] = np.stack(rows["g"].to_numpy())
+    return out
+
+
 def principal_components(df: DataFrame, col: str, k: int = 10):
     """``(mean, components)``: the column means and a (d x k) array of unit-length,
-    mutually orthogonal components by descending variance."""
+    mutually orthogonal components of the sample covariance, by descending variance."""
     arrays = df.select(F.col(col).cast("array<double>").alias("__x"))
-    # Every partition sends a full d-by-d partial sum to the aggregation tree, so use a
-    # number of partitions that grows with the rows rather than with the input splits.
-    n = arrays.count()
-    parts = max(1, min(arrays.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_PARTIAL)))
-    rows = arrays.coalesce(parts).rdd.map(lambda r: MLlibVectors.dense(r["__x"]))
-    cov = RowMatrix(rows).computeCovariance().toArray()
+    stats = arrays.select(
+        Summarizer.mean(array_to_vector("__x")).alias("m"), F.count(F.lit(1)).alias("n")
+    ).first()
+    n = stats["n"]
+    mean = stats["m"].toArray()
+    cov = _centered_gram(arrays, mean, n) / max(n - 1, 1)
     vals, vecs = np.linalg.eigh(cov)
     pc = np.array(vecs[:, np.argsort(vals)[::-1][:k]], copy=True)
     for j in range(pc.shape[1]):
         i = int(np.argmax(np.abs(pc[:, j])))
         if pc[i, j] < 0:
             pc[:, j] = -pc[:, j]
-    mean = arrays.select(Summarizer.mean(array_to_vector("__x")).alias("m")).first()["m"].toArray()
     return mean, pc
