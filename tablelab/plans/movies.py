@@ -118,7 +118,8 @@ def genre_rating_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_release_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films per release year, the integer after the last '-' of the release date."""
     tail = F.substring_index("release_date", "-", -1)
-    year = F.when(tail.rlike(INTEGER_PATTERN), tail.try_cast("int"))
+    dated = F.col("release_date").contains("-") & tail.rlike(INTEGER_PATTERN)
+    year = F.when(dated, tail.try_cast("int"))
     return load(spark, data_dir, "movies").groupBy(year.alias("release_year")).agg(
         F.count(F.lit(1)).alias("movies")
     )
@@ -251,7 +252,8 @@ GROUP BY g.code, g.genre
 """
 
 MOVIE_RELEASE_YEAR_COUNTS_SQL = """
-SELECT CASE WHEN regexp_matches(string_split(release_date, '-')[-1], '^[+-]?[0-9]+$')
+SELECT CASE WHEN contains(release_date, '-')
+                 AND regexp_matches(string_split(release_date, '-')[-1], '^[+-]?[0-9]+$')
             THEN TRY_CAST(string_split(release_date, '-')[-1] AS INTEGER) END AS release_year,
        count(*)::BIGINT AS movies
 FROM movies GROUP BY 1
