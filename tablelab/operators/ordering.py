@@ -9,7 +9,8 @@ window would pull the whole table into one task, so positions are computed in ra
    core (one aggregate pass, a bounded list);
 2. each row gets its range with a binary search (``Bucketizer``);
 3. rows are counted per range (and per key, for positions within a key) and the counts
-   are prefix-summed into offsets over a table that has one row per range;
+   are prefix-summed into offsets: a literal list with one entry per range, or a table
+   with one row per (key, range) joined back;
 4. the position is the offset plus ``row_number()`` within (key, range).
 
 No task ever holds more than one range, even when one key owns a third of the rows,
@@ -95,6 +96,22 @@ def with_position(
     elif ranges.column != order[0]:
         raise ValueError(f"ranges were planned over {ranges.column}, not {order[0]}")
     bucketed = _with_bucket(df, ranges)
+    if not keys:
+        # One count per range (a bounded list): their prefix sums become a literal array,
+        # so the numbering itself is one shuffle by range and a window.
+        sizes = {
+            r[_BUCKET]: r["__n"]
+            for r in bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n")).collect()
+        }
+        starts, total = [], 0
+        for b in range(len(ranges.splits) - 1):
+            starts.append(total)
+            total += sizes.get(b, 0)
+        offset = F.element_at(F.array(*[F.lit(x) for x in starts]), F.col(_BUCKET) + 1)
+        within = Window.partitionBy(_BUCKET).orderBy(*order)
+        return bucketed.withColumn(
+            name, (offset + F.row_number().over(within)).cast("bigint")
+        ).drop(_BUCKET)
     counts = bucketed.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("__n"))
     prefix = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(
         Window.unboundedPreceding, -1
@@ -102,9 +119,6 @@ def with_position(
     offsets = counts.select(
         *keys, _BUCKET, F.coalesce(F.sum("__n").over(prefix), F.lit(0)).alias(_OFFSET)
     )
-    if not keys:
-        # One row per range: its size is bounded by the number of ranges we chose.
-        offsets = F.broadcast(offsets)
     joined = bucketed.join(offsets, on=[*keys, _BUCKET], how="inner")
     within = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     return joined.withColumn(
