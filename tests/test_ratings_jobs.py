@@ -106,3 +106,13 @@ def test_approx_top_products(spark, sf001):
     for p, est in got.items():
         assert exact[p] >= 0.009 * m
         assert abs(est - exact[p]) <= 0.001 * m
+
+
+def test_holdout_suite_caps_each_holdout(spark):
+    from tablelab.operators.ordering import holdout_tests
+
+    users = [2, 10, 2, 2, 10, 7, 10, 2, 7, 10]
+    df = spark.createDataFrame([(i + 1, u) for i, u in enumerate(users)], "line_no long, user_id long")
+    out = holdout_tests(df, "user_id", "line_no", [("ua", 1, 2), ("ub", 3, 4)], max_test=2)
+    got = sorted((r.split_name, r.line_no) for r in out.collect())
+    assert got == [("ua", 1), ("ua", 2), ("ub", 4), ("ub", 7)]

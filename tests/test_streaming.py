@@ -27,3 +27,29 @@ def test_hourly_stream_counts_every_line(spark, sf001, scratch_dir):
     again = hourly_counts_stream(
         spark, stream_reader(spark, sf001, "ratings", RATING_SCHEMA), work)
     assert_same(again, con, HOURLY_SQL)
+
+
+def test_purchase_stream_counts_new_files_once(spark, scratch_dir):
+    from tablelab.streaming.purchases import LOG_SCHEMA, report_from_partials, run_purchase_stream
+
+    # Made-up purchase files arriving in two steps.
+    landing = os.path.join(scratch_dir, "landing")
+    first = [("f1", "u1,pen,1.50"), ("f1", "u2,pen,1.50"), ("f1", "bad line")]
+    second = [("f2", "u1,lamp,20.00"), ("f2", "u3,lamp,4.00"), ("f2", "u4,lamp,1,5")]
+    spark.createDataFrame(first, LOG_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
+    work = os.path.join(scratch_dir, "arrivals")
+
+    def run():
+        stream = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1) \
+            .parquet(f"{landing}/*/")
+        run_purchase_stream(stream, f"{work}/out", f"{work}/checkpoint")
+        return report_from_partials(spark, f"{work}/out").collect()[0]
+
+    r = run()
+    assert (r.purchases, r.users, r.top_product, r.top_count) == (2, 2, "pen", 2)
+    spark.createDataFrame(second, LOG_SCHEMA).coalesce(1).write.parquet(f"{landing}/b")
+    r = run()
+    assert (r.purchases, r.users, r.top_product, r.top_count) == (5, 4, "lamp", 3)
+    assert abs(r.revenue - 28.0) < 1e-9
+    r = run()
+    assert r.purchases == 5
