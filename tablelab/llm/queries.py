@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tablelab.llm.recipes import exact_groups
 from tablelab.llm.shards import shuffle_into_shards
+from tablelab.llm.simhash import simhash_groups
 from tablelab.llm.url_rules import judge_urls
 from tablelab.sources.tables import load
 
@@ -51,3 +52,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the URL rules on every page."""
     return judge_urls(load(spark, data_dir, "pages"), URL_RULES)
+
+
+def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word SimHash fingerprints differ in two bits or fewer."""
+    return simhash_groups(load(spark, data_dir, "documents"), shingle=3, max_bits=2)
