@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tablelab.llm.language import LanguageModel, fit_language_model, identify_languages
 from tablelab.llm.recipes import exact_groups
 from tablelab.llm.shards import shuffle_into_shards
 from tablelab.llm.simhash import simhash_groups
@@ -23,6 +24,8 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 SHARDS = 24
+#: One document in five is not learned from.
+HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 3-word SimHash fingerprints differ in two bits or fewer."""
     return simhash_groups(load(spark, data_dir, "documents"), shingle=3, max_bits=2)
+
+
+def learned_language_model(documents: DataFrame) -> LanguageModel:
+    """A language model of the documents that are not held out: four in five, by id."""
+    return fit_language_model(documents.where(f"not ({HELD_OUT})"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, and whether it was held out of learning."""
+    documents = load(spark, data_dir, "documents")
+    said = identify_languages(documents, learned_language_model(documents))
+    return said.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
