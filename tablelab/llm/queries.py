@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tablelab.llm.language import LanguageModel, fit_language_model, identify_languages
+from tablelab.llm.passages import remove_repeated_passages
 from tablelab.llm.recipes import exact_groups
 from tablelab.llm.shards import shuffle_into_shards
 from tablelab.llm.simhash import simhash_groups
@@ -72,3 +73,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = load(spark, data_dir, "documents")
     said = identify_languages(documents, learned_language_model(documents))
     return said.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words lost to 50-word windows of earlier documents, and a digest of the rest."""
+    kept = remove_repeated_passages(load(spark, data_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
