@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tablelab.llm.decontaminate import benchmark_leaks
 from tablelab.llm.language import LanguageModel, fit_language_model, identify_languages
 from tablelab.llm.passages import remove_repeated_passages
 from tablelab.llm.recipes import exact_groups
@@ -79,3 +80,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to 50-word windows of earlier documents, and a digest of the rest."""
     kept = remove_repeated_passages(load(spark, data_dir, "documents"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def leaked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark questions that each document contains, with the same or other values."""
+    return benchmark_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
