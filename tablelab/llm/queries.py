@@ -6,11 +6,15 @@ parameters.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tablelab.llm.decontaminate import benchmark_leaks
 from tablelab.llm.language import LanguageModel, fit_language_model, identify_languages
 from tablelab.llm.passages import remove_repeated_passages
+from tablelab.llm.pieces import piece_decoder, piece_encoder
 from tablelab.llm.recipes import exact_groups
 from tablelab.llm.shards import shuffle_into_shards
 from tablelab.llm.simhash import simhash_groups
@@ -26,6 +30,7 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 SHARDS = 24
+PIECE_MODEL = "piece_bpe_32k.model"
 #: One document in five is not learned from.
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
@@ -85,3 +90,21 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark questions that each document contains, with the same or other values."""
     return benchmark_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text.
+
+    ``tokenizer_dir`` has the model file and is taken from TOKENIZER_DIR if not given.
+    """
+    model = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL).read_bytes()
+    return (
+        load(spark, data_dir, "documents")
+        .select("doc_id", "text", piece_encoder(model)("text").alias("piece_ids"))
+        .select(
+            "doc_id",
+            F.size("piece_ids").alias("n_pieces"),
+            "piece_ids",
+            F.col("text").eqNullSafe(piece_decoder(model)("piece_ids")).alias("restored"),
+        )
+    )
