@@ -18,7 +18,9 @@ from tablelab.llm.pieces import piece_decoder, piece_encoder
 from tablelab.llm.recipes import exact_groups
 from tablelab.llm.shards import shuffle_into_shards
 from tablelab.llm.simhash import simhash_groups
+from tablelab.llm.token_files import read_token_files, write_token_files
 from tablelab.llm.url_rules import judge_urls
+from tablelab.session import run_dir
 from tablelab.sources.tables import load
 
 #: (host, start of path, verdict)
@@ -31,6 +33,9 @@ URL_RULES = [
 ]
 SHARDS = 24
 PIECE_MODEL = "piece_bpe_32k.model"
+BPE_TOKENIZER = "byte_bpe_50k.json"
+#: Ends each document in the token files.
+END_ID = 2
 #: One document in five is not learned from.
 HELD_OUT = "crc32(cast(doc_id as string)) % 5 = 0"
 
@@ -108,3 +113,19 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
             F.col("text").eqNullSafe(piece_decoder(model)("piece_ids")).alias("restored"),
         )
     )
+
+
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """All documents written to compressed token files and read back from them.
+
+    Per document: where its ids start in the corpus, how many there are with the end id, and
+    their checksum. ``tokenizer_dir`` is taken from TOKENIZER_DIR if not given.
+    """
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], BPE_TOKENIZER).read_text("utf-8")
+    path = run_dir(spark, "token_files")
+    write_token_files(load(spark, data_dir, "documents"), path, tokenizer, END_ID)
+    return read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
+    )
