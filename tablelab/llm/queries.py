@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tablelab.llm.decontaminate import benchmark_leaks
 from tablelab.llm.language import LanguageModel, fit_language_model, identify_languages
+from tablelab.llm.licenses import license_notices
 from tablelab.llm.passages import remove_repeated_passages
 from tablelab.llm.pieces import piece_decoder, piece_encoder
 from tablelab.llm.recipes import exact_groups
@@ -129,3 +130,8 @@ def token_file_round_trip(
     return read_token_files(spark, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in all documents."""
+    return license_notices(load(spark, data_dir, "documents"))
