@@ -3,15 +3,19 @@
 ``pyspark.ml.clustering.KMeans`` (k-means|| start, distributed Lloyd steps) finds the
 centres. Its last step moves the centres after assigning the points, so the returned
 centres need not be the means of the points nearest to them. ``fit_kmeans`` continues
-with Lloyd steps written as DataFrame aggregates until the assignment no longer changes:
+with Lloyd steps until the assignment no longer changes:
 then every point is in the cluster of its nearest centre (ties to the lower number) and
 every centre is the mean of its points. Each step is one pass with a k-row result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -44,41 +48,62 @@ def assign(df: DataFrame, features: str, centers: list[list[float]],
     return out.drop("__d2")
 
 
-def _means(assigned: DataFrame, features: str, dim: int, cluster: str) -> dict[int, list[float]]:
-    aggs = [F.avg(F.col(features)[i]).alias(f"m{i}") for i in range(dim)]
-    rows = assigned.groupBy(cluster).agg(*aggs).collect()  # at most k rows
-    return {r[cluster]: [float(r[f"m{i}"]) for i in range(dim)] for r in rows}
+def _means(points: DataFrame, centers: list[list[float]]) -> dict[int, list[float]]:
+    """The mean of the points nearest to each centre; centres without points are left out.
+
+    Each task adds up its own points, so the shuffle gets one row per task and centre.
+    """
+    c = np.array(centers)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sums = np.zeros(len(c), dtype=np.int64), np.zeros(c.shape)
+        for batch in batches:
+            x = batch["__f"].flatten().to_numpy(zero_copy_only=False).reshape(-1, c.shape[1])
+            # Added up in the order of ``assign``, so that equal distances are equal here too.
+            d2 = np.zeros((len(x), len(c)))
+            for i in range(c.shape[1]):
+                d2 += (x[:, i, None] - c[:, i]) ** 2
+            nearest = np.argmin(d2, axis=1)
+            counts += np.bincount(nearest, minlength=len(c))
+            np.add.at(sums, nearest, x)
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict(
+            {"c": some.astype(np.int32), "n": counts[some], "s": sums[some].tolist()}
+        )
+
+    parts = points.mapInArrow(add_up, "c int, n bigint, s array<double>")
+    totals = parts.groupBy("c").agg(
+        F.sum("n").alias("n"), *[F.sum(F.col("s")[i]).alias(f"s{i}") for i in range(c.shape[1])]
+    )
+    return {r.c: [r[f"s{i}"] / r.n for i in range(c.shape[1])] for r in totals.collect()}
 
 
 def fit_kmeans(
-    df: DataFrame,
-    features: str,
-    k: int,
-    seed: int = 7,
-    max_iter: int = 100,
-    max_refine: int = 100,
+    df: DataFrame, features: str, k: int, seed: int = 7, max_iter: int = 100
 ) -> Clustering:
-    """Centres of a k-means fixed point over ``features`` (an array of doubles)."""
+    """Centres of a k-means fixed point over ``features`` (an array of doubles).
+
+    ``max_iter`` limits only the first fit. The steps after it go on until no centre moves by
+    more than a ten-millionth; every step lowers the total squared distance, so they end.
+    """
     points = df.select(F.col(features).cast("array<double>").alias("__f")).where(
         F.col("__f").isNotNull()
     )
     first = points.first()
     if first is None:
         return Clustering([], 0)
-    dim = len(first["__f"])
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__v").fit(
         points.select(array_to_vector("__f").alias("__v"))
     )
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
-    for it in range(max_refine):
-        assigned = assign(points, "__f", centers, "__c", "__d")
-        means = _means(assigned, "__f", dim, "__c")
+    for steps in count():
+        means = _means(points, centers)
         missing = [i for i in range(k) if i not in means]
         if missing:
             # Restart empty (or never started) clusters at the points farthest from their
             # centres; only as many rows as clusters are missing reach the driver.
             far = (
-                assigned.select("__f", "__d").distinct()
+                assign(points, "__f", centers, "__c", "__d").select("__f", "__d").distinct()
                 .orderBy(F.desc("__d")).limit(len(missing)).collect()
             )
             far = [[float(x) for x in r["__f"]] for r in far if r["__d"] > 0]
@@ -92,6 +117,5 @@ def fit_kmeans(
         new = [means.get(i, centers[i]) for i in range(len(centers))]
         moved = max(abs(a - b) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1))
         centers = new
-        if moved <= 1e-12:
-            return Clustering(centers, it)
-    return Clustering(centers, max_refine)
+        if moved <= 1e-7:
+            return Clustering(centers, steps)

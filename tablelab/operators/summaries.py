@@ -112,11 +112,11 @@ def report_lines(summary: DataFrame) -> DataFrame:
     return summary.select(
         F.explode(
             F.array(
-                F.format_string("Total purchases: %d", "purchases"),
-                F.format_string("Unique users: %d", "users"),
-                F.format_string("Total revenue: %.2f", "revenue"),
+                F.format_string("%d lines bought", "purchases"),
+                F.format_string("%d buyers", "users"),
+                F.format_string("%.2f spent", "revenue"),
                 F.format_string(
-                    "Most popular product: %s with %d purchases", "top_product", "top_count"
+                    "bought most often: %s, on %d lines", "top_product", "top_count"
                 ),
             )
         ).alias("line")

@@ -27,7 +27,7 @@ from tablelab.operators.metrics import (
     summary_metrics,
 )
 from tablelab.operators.summaries import profile_counts
-from tablelab.session import run_dir
+from tablelab.session import checkpointed, run_dir
 from tablelab.sources.tables import load
 
 SEP = ", "
@@ -285,7 +285,8 @@ def census_anomaly_scores(
             std.append(F.lit(0.0))
         else:
             std.append((F.col(n) - F.lit(m)) / F.lit(s))
-    points = nums.select("source_file", "line", F.array(*std).alias("z"))
+    # Saved once, so that the steps of the fit do not parse the lines again.
+    points = checkpointed(nums.select("source_file", "line", F.array(*std).alias("z")))
     fit = fit_kmeans(points, "z", k)
     if not fit.centers:
         return spark.createDataFrame([], "rank int, source_file string, line string, score double")

@@ -96,6 +96,16 @@ def test_anomaly_scores_ranked(spark, sf001):
     assert len(out) == 100
     keys = [(-r.score, r.line) for r in out]
     assert keys == sorted(keys)
+    # The centres and scores once more, from the feature vectors in NumPy.
+    vectors = census.census_feature_vectors(spark, sf001).collect()
+    x = np.array([r.features for r in vectors])[:, : len(census.NUMERIC_FIELDS)]
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    table = spark.createDataFrame([(row.tolist(),) for row in z], "z array<double>").repartition(8)
+    centers = np.array(fit_kmeans(table, "z", 10).centers)
+    distances = np.sqrt(((z[:, None] - centers) ** 2).sum(axis=2))
+    nearest = distances.argmin(axis=1)
+    for j in range(10):
+        assert np.allclose(z[nearest == j].mean(axis=0), centers[j], atol=1e-6)
 
 
 def test_face_components_match_numpy(spark, sf001, scratch_dir):

@@ -11,21 +11,22 @@ from tablelab.plans.players import unpack_series
 
 
 def test_sql_transform_appends_columns(spark):
-    df = spark.createDataFrame([(0, 1.0, 3.0), (2, 2.0, 5.0)], "id int, v1 double, v2 double")
-    out = sql_transform(df, "SELECT *, (v1 + v2) AS v3, (v1 * v2) AS v4 FROM __THIS__")
-    assert sorted((r.id, r.v3, r.v4) for r in out.collect()) == [(0, 4.0, 3.0), (2, 7.0, 10.0)]
+    df = spark.createDataFrame([("pen", 3, 1.5), ("lamp", 1, 20.0)], "product string, n int, price double")
+    out = sql_transform(df, "SELECT *, n * price AS total, price - 1 AS reduced FROM __THIS__ WHERE n > 0")
+    assert sorted((r.product, r.total, r.reduced) for r in out.collect()) == [
+        ("lamp", 20.0, 19.0), ("pen", 4.5, 0.5)]
 
 
 def test_stop_words_keep_order_case_and_repeats(spark):
+    # Made-up tokens.
     df = spark.createDataFrame([
-        (0, ["I", "saw", "the", "red", "balloon"]),
-        (1, ["Mary", "had", "a", "little", "lamb"]),
-        (2, ["red", None, "red", "The"]),
+        (0, ["Rain", "and", "more", "Rain", "over", "THE", "hills"]),
+        (1, ["not", "only"]),
+        (2, [None, "Under", "bridges"]),
         (3, None),
-    ], "id int, raw array<string>")
-    got = {r.id: r.filtered for r in remove_stop_words(df, "raw", "filtered").collect()}
-    assert got == {0: ["saw", "red", "balloon"], 1: ["Mary", "little", "lamb"],
-                   2: ["red", None, "red"], 3: []}
+    ], "id int, words array<string>")
+    got = {r.id: r.left for r in remove_stop_words(df, "words", "left").collect()}
+    assert got == {0: ["Rain", "Rain", "hills"], 1: [], 2: [None, "bridges"], 3: []}
 
 
 def test_positional_dictionary_and_inverse(spark):
@@ -65,12 +66,11 @@ def test_index_strings_and_tree(spark):
     from tablelab.models.trees import assemble, fit_tree, score
     from tablelab.operators.dictionaries import index_strings
 
-    df = spark.createDataFrame([(i, c) for i, c in enumerate("abcaac")] + [(9, None)], "id int, category string")
-    got = {r.category: r.idx for r in index_strings(df, "category", "idx").collect()}
-    assert got == {"a": 0.0, "c": 1.0, "b": 2.0, None: None}
-    ties = spark.createDataFrame([("z",), ("y",), ("x",)], "category string")
-    assert {r.category: r.idx for r in index_strings(ties, "category", "idx").collect()} == \
-        {"x": 0.0, "y": 1.0, "z": 2.0}
+    kinds = ["tin", "oak", "oak", None, "fir", "oak", "tin", "elm"]
+    df = spark.createDataFrame([(k,) for k in kinds], "kind string")
+    # Most frequent first, equal counts by name.
+    got = {r.kind: r.code for r in index_strings(df, "kind", "code").collect()}
+    assert got == {"oak": 0.0, "tin": 1.0, "elm": 2.0, "fir": 3.0, None: None}
     rows = spark.createDataFrame([(float(s), 1.0 if 15 <= s < 35 else 0.0) for s in range(1, 51)],
                                  "size double, cls double")
     data = assemble(rows, "cls", ["size"])

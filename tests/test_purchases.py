@@ -47,5 +47,4 @@ def test_report_lines(spark):
 
     df = P.valid_purchases(P.parse_purchases(_lines(spark, ["u1,pen,1.50", "u2,pen,1.50", "u1,lamp,20.00"])))
     lines = [r.line for r in report_lines(purchase_summary(df)).collect()]
-    assert lines == ["Total purchases: 3", "Unique users: 2", "Total revenue: 23.00",
-                     "Most popular product: pen with 2 purchases"]
+    assert lines == ["3 lines bought", "2 buyers", "23.00 spent", "bought most often: pen, on 2 lines"]
