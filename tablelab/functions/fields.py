@@ -28,22 +28,19 @@ def _col(c: Column | str) -> Column:
 def split_fields(line: Column | str, sep: str) -> Column:
     """Split ``line`` on every literal ``sep``; trailing empty fields are dropped.
 
-    ``""`` gives ``[""]``. A line made only of separators also gives ``[""]`` here, but
-    has no fields under JVM rules: use ``count_fields`` for the field count. Null lines
-    give null.
+    ``""`` gives ``[""]`` and a line made only of separators gives ``[]``. Null lines give
+    null.
     """
-    q = re.escape(sep)
-    return F.split(F.regexp_replace(_col(line), f"({q})+$", ""), q, -1)
+    line, q = _col(line), re.escape(sep)
+    stripped = F.regexp_replace(line, rf"({q})+\z", "")
+    return F.when((stripped == "") & (line != ""), F.array().cast("array<string>")).otherwise(
+        F.split(stripped, q, -1)
+    )
 
 
 def count_fields(line: Column | str, sep: str) -> Column:
     """Number of fields under JVM split rules (0 for a line made only of separators)."""
-    line = _col(line)
-    q = re.escape(sep)
-    stripped = F.regexp_replace(line, f"({q})+$", "")
-    return F.when((stripped == "") & (line != ""), F.lit(0)).otherwise(
-        F.size(F.split(stripped, q, -1))
-    )
+    return F.size(split_fields(line, sep))
 
 
 def field(fields: Column | str, index: int) -> Column:

@@ -91,19 +91,19 @@ def purchase_summary(
     Popularity counts rows, not money; ties go to the smaller product; with no rows the
     totals are 0 and the top product is null.
     """
-    per_product = df.groupBy(product).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(price).alias("__rev")
+    # One pass gives a row per product and a row per user.
+    rows = df.select(F.col(product).alias("__product"), F.col(user).alias("__user"), F.col(price).alias("__price"))
+    groups = rows.groupingSets([["__product"], ["__user"]], "__product", "__user").agg(
+        F.grouping("__user").alias("__of_product"), F.count(F.lit(1)).alias("__n"), F.sum("__price").alias("__rev")
     )
-    totals = per_product.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("purchases"),
-        F.coalesce(F.sum("__rev"), F.lit(0.0)).cast("double").alias("revenue"),
-        F.min_by(F.col(product), F.struct(-F.col("__n"), F.col(product))).alias("top_product"),
-        F.coalesce(F.max("__n"), F.lit(0)).cast("bigint").alias("top_count"),
-    )
-    users = df.agg(F.count_distinct(user).alias("users"))
-    # Both sides are global aggregates of exactly one row.
-    return totals.crossJoin(users).select(
-        "purchases", "users", "revenue", "top_product", "top_count"
+    of_product = F.col("__of_product") == 1
+    lines = F.when(of_product, F.col("__n"))
+    return groups.agg(
+        F.coalesce(F.sum(lines), F.lit(0)).cast("bigint").alias("purchases"),
+        F.count(F.when(~of_product, F.col("__user"))).alias("users"),
+        F.coalesce(F.sum(F.when(of_product, F.col("__rev"))), F.lit(0.0)).cast("double").alias("revenue"),
+        F.min_by("__product", F.when(of_product, F.struct(-F.col("__n"), "__product"))).alias("top_product"),
+        F.coalesce(F.max(lines), F.lit(0)).cast("bigint").alias("top_count"),
     )
 
 

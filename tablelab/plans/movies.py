@@ -13,6 +13,7 @@ from tablelab.operators.dictionaries import (
     invert_dictionary,
 )
 from tablelab.operators.summaries import value_counts
+from tablelab.session import checkpointed
 from tablelab.sources.tables import load
 
 
@@ -39,11 +40,12 @@ def most_rated_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     per_movie = _rated(spark, data_dir).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")
     )
-    top = per_movie.orderBy(F.desc("ratings"), F.asc("movie_id")).limit(k)
-    titles = load(spark, data_dir, "movies").select("movie_id", "title")
+    top = checkpointed(per_movie.orderBy(F.desc("ratings"), F.asc("movie_id")).limit(k))
+    movies = load(spark, data_dir, "movies").select("movie_id", "title")
+    titles = movies.join(F.broadcast(top.select("movie_id")), "movie_id")
     w = Window.orderBy(F.desc("ratings"), F.asc("movie_id"))
-    # At most k rows reach the join (broadcast) and the window.
-    return titles.join(F.broadcast(top), "movie_id", "right").select(
+    # At most k rows are broadcast, and reach the second join and the window.
+    return top.join(F.broadcast(titles), "movie_id", "left").select(
         F.row_number().over(w).cast("int").alias("rank"),
         "movie_id", "title", "ratings", "mean_rating",
     )

@@ -116,16 +116,11 @@ def approx_top_products(
     valid = valid_purchases(parse_purchases(load(spark, data_dir, "purchase_log")))
     found = valid.select("product").stat.freqItems(["product"], support=share - slack).first()
     candidates = [c for c in (found[0] if found else []) if c is not None]
-    counts = valid.agg(
-        F.count(F.lit(1)).alias("m"),
-        *[
-            F.count(F.when(F.col("product") == F.lit(c), 1)).alias(f"c{i}")
-            for i, c in enumerate(candidates)
-        ],
-    ).first()
-    m = counts["m"]
-    rows = [(c, int(counts[f"c{i}"])) for i, c in enumerate(candidates)]
-    rows = [r for r in rows if r[1] >= share * m and r[1] > 0]
+    # All other products are one group, so there is a row more than there are candidates.
+    candidate = F.when(F.col("product").isin(candidates), F.col("product"))
+    counts = {r["c"]: r["count"] for r in valid.groupBy(candidate.alias("c")).count().collect()}
+    m = sum(counts.values())
+    rows = [(c, n) for c, n in counts.items() if c is not None and n >= share * m]
     return spark.createDataFrame(rows, "product string, approx_purchases bigint")
 
 

@@ -139,9 +139,11 @@ def ratings_split_files(
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable rating with the greatest line number per (rater, movie)."""
     rated = _ratings(spark, data_dir).where(F.col("rating").isNotNull())
-    latest = F.max_by(F.struct("rating", "rated_at", "line_no"), F.col("line_no"))
-    return rated.groupBy(KEY, "movie_id").agg(latest.alias("w")).select(
-        KEY, "movie_id", "w.rating", "w.rated_at", "w.line_no"
+    # Separate fields of fixed size are kept in a hash table; a struct would need sorting.
+    return rated.groupBy(KEY, "movie_id").agg(
+        F.max_by("rating", "line_no").alias("rating"),
+        F.max_by("rated_at", "line_no").alias("rated_at"),
+        F.max("line_no").alias("line_no"),
     )
 
 

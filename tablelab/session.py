@@ -2,13 +2,15 @@
 
 Jobs that cut lineage, keep streaming progress or write side outputs (quarantined lines,
 split files, matrices) do it under the shared folder the cluster names in
-``spark.checkpoint.dir`` (or, when none is named, a folder inside the SQL warehouse).
+``spark.checkpoint.dir``. Only a session on one machine may leave it unset; its folder is
+then inside the SQL warehouse.
 Each run takes a fresh sub-folder, so a job never writes over or removes anything it did
 not create in the same run.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if conf is None and current is None:
-        # No checkpoint folder named: use one inside the warehouse, which a cluster keeps
-        # on shared storage.
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        # On one machine, any folder is shared.
         conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if current is None:
         sc.setCheckpointDir(conf)

@@ -24,6 +24,12 @@ def load_as_text(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*[df[c].cast("string").alias(c) for c in df.columns])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the storage that it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def stream_reader(spark: SparkSession, data_dir: str, name: str, schema: str, **options):
     """A streaming reader over the table ``name``: its folder when the table is a folder
     of files, else the data folder filtered to the table's one file."""

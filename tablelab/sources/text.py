@@ -12,8 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablelab.functions.fields import split_fields
+from tablelab.operators.records import filter_arity
 
 
 def read_lines(
@@ -47,16 +49,39 @@ def split_records(
 
 
 def read_delimited(
-    spark: SparkSession, paths: str | Sequence[str], sep: str
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    sep: str,
+    schema: str | StructType | None = None,
+    arity: int | None = None,
 ) -> DataFrame:
-    """Headerless, unquoted records: ``file_name``, ``line`` and ``fields``."""
-    return split_records(read_lines(spark, paths), sep)
+    """Headerless, unquoted records: ``file_name``, ``line`` and ``fields``.
 
+    With ``arity``, only records of so many fields are kept. With ``schema``, the result has
+    its columns instead, taken from the fields in order; a field that is missing or cannot
+    be read as its type is null.
+    """
+    records = split_records(read_lines(spark, paths), sep)
+    if arity is not None:
+        records = filter_arity(records, "fields", arity)
+    if schema is None:
+        return records
+    columns = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    return records.select(
+        *[F.get("fields", i).try_cast(c.dataType).alias(c.name) for i, c in enumerate(columns)]
+    )
+
+
+def read_headed_table(
+    spark: SparkSession, path: str, sep: str = "\t", schema: str | StructType | None = None
+) -> DataFrame:
+    """A delimited file with a header row; an empty field is null.
 
-def read_headed_table(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """A delimited file with a header row; every column is text, an empty field is null."""
+    Every column is text unless ``schema`` gives names and types.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     return (
-        spark.read.option("sep", sep)
+        reader.option("sep", sep)
         .option("header", True)
         .option("inferSchema", False)
         .option("quote", "")
@@ -65,12 +90,23 @@ def read_headed_table(spark: SparkSession, path: str, sep: str = "\t") -> DataFr
 
 
 def read_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file below ``root``: ``path`` relative to ``root`` and ``body``."""
+    """One row per file below ``root``, laid out as ``<split>/<label>/<name>``.
+
+    Returns ``path`` relative to ``root``, ``split`` and ``label`` from the two folders above
+    the file (null where there are fewer), and ``body``.
+    """
     raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    base = root.rstrip("/") + "/"
-    full = F.col("_metadata.file_path")
-    rel = F.regexp_replace(full, r"^.*?" + _regex_quote(base.split("://")[-1]), "")
-    return raw.select(rel.alias("path"), F.col("value").alias("body"))
+    base = root.rstrip("/").split("://")[-1] + "/"
+    # File paths come with encoded characters; a plus sign is meant as one.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    rel = F.regexp_replace(full, r"^.*?" + _regex_quote(base), "")
+    folders = F.reverse(F.split(rel, "/"))
+    return raw.select(
+        rel.alias("path"),
+        F.get(folders, 2).alias("split"),
+        F.get(folders, 1).alias("label"),
+        F.col("value").alias("body"),
+    )
 
 
 def _regex_quote(s: str) -> str:

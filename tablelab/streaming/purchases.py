@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablelab.plans.purchases import invalid_purchases, parse_purchases
 from tablelab.session import run_dir
-from tablelab.sources.tables import stream_reader
+from tablelab.sources.tables import path_exists, stream_reader
 
 LOG_SCHEMA = "file_name string, line string"
 
@@ -50,9 +50,10 @@ def run_purchase_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> Non
 def report_from_partials(spark: SparkSession, out_dir: str) -> DataFrame:
     """Purchases, distinct buyers, revenue and the top product from the partial counts."""
     schema = "user string, product string, lines bigint, money double, batch_id bigint"
-    try:
+    if path_exists(spark, f"{out_dir}/partials"):
         partials = spark.read.schema(schema).parquet(f"{out_dir}/partials")
-    except Exception:
+    else:
+        # Nothing has arrived yet.
         partials = spark.createDataFrame([], schema)
     per_product = partials.groupBy("product").agg(
         F.sum("lines").alias("__n"), F.sum("money").alias("__rev")

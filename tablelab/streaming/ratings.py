@@ -35,15 +35,6 @@ def _result(df: DataFrame) -> DataFrame:
     )
 
 
-def read_rating_files(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream over rating files arriving under ``source`` (a folder or a glob)."""
-    return (
-        spark.readStream.schema(RATING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
-
-
 def hourly_counts_stream(spark: SparkSession, stream: DataFrame, work_dir: str) -> DataFrame:
     """Count lines per UTC hour of ``rated_at`` over everything now in ``stream``."""
     out = f"{work_dir}/result"
@@ -73,11 +64,7 @@ def rating_stream_hourly_counts(
 
 
 def watermarked_hourly_counts_stream(
-    spark: SparkSession,
-    source: str,
-    work_dir: str,
-    delay: str = "1 day",
-    files_per_trigger: int = 1,
+    spark: SparkSession, stream: DataFrame, work_dir: str, delay: str = "1 day"
 ) -> DataFrame:
     """Hourly counts that drop lines more than ``delay`` behind the latest event time.
 
@@ -92,9 +79,8 @@ def watermarked_hourly_counts_stream(
             f"{out}/batch_id={batch_id}"
         )
 
-    stream = read_rating_files(spark, source, files_per_trigger).withWatermark("rated_at", delay)
     query = (
-        _hourly(stream)
+        _hourly(stream.withWatermark("rated_at", delay))
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -110,6 +96,19 @@ def watermarked_hourly_counts_stream(
     )
 
 
+def rating_stream_watermark_counts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Hourly counts from the streamed log without lines that arrive over a day late.
+
+    Each file of the table is a micro-batch. Running again with the same ``work_dir`` takes
+    only files that are new.
+    """
+    work_dir = work_dir or run_dir(spark, "rating_watermark")
+    stream = stream_reader(spark, data_dir, "ratings", RATING_SCHEMA, maxFilesPerTrigger=1)
+    return watermarked_hourly_counts_stream(spark, stream, work_dir)
+
+
 # DuckDB statement for tests: the batch answer the stream must reach.
 HOURLY_COUNTS_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, rated_at) AS window_start, count(*)::BIGINT AS lines,

@@ -11,16 +11,17 @@ def test_split_and_count_follow_jvm_rules(spark):
         "a,b,c": (["a", "b", "c"], 3),
         "a,b,": (["a", "b"], 2),
         "a,,b,,": (["a", "", "b"], 3),
-        ",,,": ([""], 0),
+        ",,,": ([], 0),
         ",a": (["", "a"], 2),
+        "a,\r": (["a", "\r"], 2),
+        "a,\n": (["a", "\n"], 2),
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "line string")
     got = {r.line: (r.f, r.n) for r in df.select(
         "line", split_fields("line", ",").alias("f"), count_fields("line", ",").alias("n")).collect()}
     for line, (fields, n) in cases.items():
         assert got[line][1] == n, line
-        if n > 0:
-            assert got[line][0] == fields, line
+        assert got[line][0] == fields, line
     assert got[None] == (None, None)
     census = spark.createDataFrame([("a, b, ",), ("a,b",), (", ",)], "line string")
     counts = [r.n for r in census.select(count_fields("line", ", ").alias("n")).collect()]

@@ -29,3 +29,13 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(ratings.ratings_kfold(spark, sf001))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
     assert scans and all("rating#" not in s and "rated_at" not in s for s in scans)
+
+
+def test_latest_rating_is_kept_in_a_hash_table(spark, sf001):
+    plan = _plan(ratings.latest_rating_per_pair(spark, sf001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_only_the_top_films_are_looked_up(spark, sf001):
+    plan = _plan(movies.most_rated_movies(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -31,6 +31,11 @@ def test_lines_keep_order_and_delimited_records(spark):
     recs = {r.line: r.fields for r in read_delimited(spark, f"{root}/b.csv", ",").collect()}
     assert recs["u3,mug,4.25,extra"] == ["u3", "mug", "4.25", "extra"]
     assert recs["u5,pen,"] == ["u5", "pen"]
+    typed = read_delimited(spark, [f"{root}/a.csv", f"{root}/b.csv"], ",", "user string, product string, price double")
+    assert sorted(map(tuple, typed.collect()), key=str) == [
+        ("", None, None), ("u1", "lamp", 20.0), ("u1", "pen", 1.5), ("u2", "pen", 1.5),
+        ("u3", "mug", 4.25), ("u5", "pen", None)]
+    assert [r.line for r in read_delimited(spark, f"{root}/b.csv", ",", arity=2).collect()] == ["u5,pen,"]
 
 
 def test_headed_table_is_all_text(spark):
@@ -39,13 +44,17 @@ def test_headed_table_is_all_text(spark):
     df = read_headed_table(spark, f"{root}/c.tsv")
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["string"] * 3
     assert [r.species for r in df.orderBy("id").collect()] == ["Human", None, " Human"]
+    typed = read_headed_table(spark, f"{root}/c.tsv", schema="id int, name string, species string")
+    assert sorted(r.id for r in typed.collect()) == [1, 2, 3]
 
 
 def test_corpus_paths(spark):
-    root = tempfile.mkdtemp(prefix="corpus-")
+    root = tempfile.mkdtemp(prefix="corpus a+b é-")
     _write(f"{root}/boards-train/sci.space/101", "From: a@b.example\n\nhello\n")
     _write(f"{root}/boards-test/sci.space/101", "From: c@d.example\n\nbye\n")
-    got = {r.path: r.body for r in read_corpus(spark, root).collect()}
+    rows = read_corpus(spark, root).collect()
+    assert {(r.split, r.label) for r in rows} == {("boards-train", "sci.space"), ("boards-test", "sci.space")}
+    got = {r.path: r.body for r in rows}
     assert got == {"boards-train/sci.space/101": "From: a@b.example\n\nhello\n",
                    "boards-test/sci.space/101": "From: c@d.example\n\nbye\n"}
 

@@ -1,11 +1,19 @@
 """Streaming jobs: final results equal the batch results, and restarts do not double count."""
 
 import os
+from datetime import datetime
+
+import pytest
 
 from tablelab.plans import purchases
-from tablelab.streaming.purchases import purchase_stream_report
+from tablelab.streaming.purchases import purchase_stream_report, report_from_partials
 from tablelab.sources.tables import stream_reader
-from tablelab.streaming.ratings import RATING_SCHEMA, hourly_counts_stream, rating_stream_hourly_counts
+from tablelab.streaming.ratings import (
+    RATING_SCHEMA,
+    hourly_counts_stream,
+    rating_stream_hourly_counts,
+    rating_stream_watermark_counts,
+)
 
 from .oracle import assert_same, duck, rows_of_spark
 
@@ -53,3 +61,33 @@ def test_purchase_stream_counts_new_files_once(spark, scratch_dir):
     assert abs(r.revenue - 28.0) < 1e-9
     r = run()
     assert r.purchases == 5
+
+
+def test_watermark_drops_exactly_the_late_lines(spark, scratch_dir):
+    """Made-up rating files that arrive one after another."""
+    data = os.path.join(scratch_dir, "late")
+    work = os.path.join(scratch_dir, "late_stream")
+    arrivals = [
+        ["2024-05-01 10:10:00", "2024-05-01 10:50:00"],
+        ["2024-05-03 12:00:00", "2024-05-01 10:20:00"],  # the second is late, but nothing later was known
+        ["2024-05-02 10:30:00", "2024-05-02 12:30:00", "2024-05-03 12:40:00"],  # the first is over a day late
+    ]
+    for k, times in enumerate(arrivals):
+        rows = [(k * 10 + i, 1, 1, 4) for i in range(len(times))]
+        files = spark.createDataFrame(
+            [(*row, datetime.fromisoformat(t)) for row, t in zip(rows, times)], RATING_SCHEMA)
+        files.coalesce(1).write.mode("append").parquet(f"{data}/ratings.parquet")
+        got = rating_stream_watermark_counts(spark, data, work)
+    counts = {r.window_start.isoformat(): r.lines for r in got.collect()}
+    assert counts == {
+        "2024-05-01T10:00:00": 3, "2024-05-03T12:00:00": 2, "2024-05-02T12:00:00": 1}
+
+
+def test_unreadable_partial_counts_are_an_error(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "broken")
+    assert report_from_partials(spark, out).first().purchases == 0
+    os.makedirs(f"{out}/partials/batch_id=0")
+    with open(f"{out}/partials/batch_id=0/part-0.parquet", "w") as f:
+        f.write("deliberately corrupted for this test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        report_from_partials(spark, out).collect()
