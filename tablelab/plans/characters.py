@@ -64,6 +64,40 @@ def species_ranking(spark: SparkSession, data_dir: str, show: bool = True) -> Da
     return value_counts(chars, "species", sort=True)
 
 
+def season_cast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season: episodes, first and last air date, characters and how many are new.
+
+    Episodes whose code has no season form a season of their own, taken as the latest.
+    """
+    code = F.regexp_extract("episode", r"^S([0-9]+)E[0-9]+\z", 1)
+    episodes = load_as_text(spark, data_dir, "show_episodes").select(
+        _id("id").alias("episode_id"),
+        code.try_cast("int").alias("season"),
+        F.try_to_timestamp("air_date", F.lit("MMMM d, yyyy")).cast("date").alias("aired"),
+    )
+    seasons = episodes.groupBy("season").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.min("aired").alias("first_air_date"),
+        F.max("aired").alias("last_air_date"),
+    )
+    listed = load_as_text(spark, data_dir, "show_characters").select(
+        "id", F.explode(F.array_distinct(episode_ids("episodes"))).alias("episode_id")
+    )
+    # The place of a season; one without a number comes last.
+    place = F.coalesce(F.col("season").cast("bigint"), F.lit(1 << 62)).alias("place")
+    seen = listed.join(episodes.select("episode_id", place), "episode_id").groupBy("id").agg(
+        F.collect_set("place").alias("places")
+    )
+    cast = seen.select(F.explode("places").alias("place"), F.array_min("places").alias("debut")).groupBy("place").agg(
+        F.count(F.lit(1)).alias("characters"), F.count_if(F.col("place") == F.col("debut")).alias("debuts")
+    )
+    return seasons.withColumn("place", place).join(cast, "place", "left").select(
+        "season", "episodes", "first_air_date", "last_air_date",
+        F.coalesce("characters", F.lit(0)).cast("bigint").alias("characters"),
+        F.coalesce("debuts", F.lit(0)).cast("bigint").alias("debuts"),
+    )
+
+
 def character_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency tables of status, gender and species in one pass."""
     return profile_counts(
