@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column
-from pyspark.sql.functions import arrow_udf
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
+from tablelab.llm.words import text_slices
 
 SPACE = "▁"
 #: By how much a character that is no piece scores below the lowest piece.
@@ -113,48 +114,62 @@ def _opened(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
-def piece_encoder(model: bytes) -> Callable[[Column], Column]:
-    """A column function from texts to arrays of piece ids.
+def _with_column(
+    table: DataFrame, source: str, name: str, kind: str, convert: Callable[[pa.Array], pa.Array]
+) -> DataFrame:
+    """``table`` with the column ``name``, which ``convert`` makes from ``source`` slice by slice."""
+    table = table.drop(name) if name != source else table
+    schema = StructType([*table.schema.fields, StructField(name, DataType.fromDDL(kind))])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, source):
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, convert(part[source])], [*part.schema.names, name]
+            )
+
+    return table.mapInArrow(add, schema)
+
+
+def encode_pieces(
+    documents: DataFrame, model: bytes, text_col: str = "text", ids_col: str = "piece_ids"
+) -> DataFrame:
+    """``documents`` with the piece ids of every whole text, as an array of integers.
 
     ``model`` is the content of a SentencePiece model file. A null text gives null, an empty
     one no ids. Characters that are no piece become byte pieces where the model has them,
-    else one unknown id per run of such characters.
+    else one unknown id per run of such characters. A column already named ``ids_col`` is
+    replaced, repeated rows stay, and an empty table gives an empty result.
     """
 
-    @arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(texts: pa.Array) -> pa.Array:
         pieces = _opened(model)
-        for texts in batches:
-            packed = [None if t is None else pieces.encode(t) for t in texts.to_pylist()]
-            ends = np.cumsum([0, *(len(p or b"") // 4 for p in packed)], dtype=np.int32)
-            ids = np.frombuffer(b"".join(p for p in packed if p), dtype="<i4")
-            nulls = pa.array([p is None for p in packed])
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=nulls)
+        packed = [None if t is None else pieces.encode(t) for t in texts.to_pylist()]
+        ends = np.cumsum([0, *(len(p or b"") // 4 for p in packed)], dtype=np.int32)
+        ids = np.frombuffer(b"".join(p for p in packed if p), dtype="<i4")
+        nulls = pa.array([p is None for p in packed])
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=nulls)
 
-    return encode
+    return _with_column(documents, text_col, ids_col, "array<int>", encode)
 
 
-def piece_decoder(model: bytes) -> Callable[[Column], Column]:
-    """A column function from arrays of piece ids back to texts.
+def decode_pieces(
+    encoded: DataFrame, model: bytes, ids_col: str = "piece_ids", text_col: str = "decoded"
+) -> DataFrame:
+    """``encoded`` with the texts that its piece ids stand for.
 
-    It undoes ``piece_encoder`` exactly if the model has byte pieces and normalises nothing,
+    This undoes ``encode_pieces`` exactly if the model has byte pieces and normalises nothing,
     except that the character U+2581, which stands for a space in pieces, becomes a space.
-    A null array gives null.
+    A null array gives null, and a column already named ``text_col`` is replaced.
     """
 
-    @arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decode(arrays: pa.Array) -> pa.Array:
         pieces = _opened(model)
-        spellings = pa.array(pieces.spellings, pa.binary())
-        for arrays in batches:
-            found = spellings.take(arrays.flatten())
-            ends = np.cumsum(
-                [0, *pc.fill_null(pc.list_value_length(arrays), 0).to_pylist()], dtype=np.int32
-            )
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), found), b"")
-            texts = joined.cast(pa.string())
-            if pieces.adds_space:
-                texts = pc.utf8_slice_codeunits(texts, 1)
-            yield pc.if_else(arrays.is_valid(), texts, pa.scalar(None, pa.string()))
-
-    return decode
+        found = pa.array(pieces.spellings, pa.binary()).take(arrays.flatten())
+        sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), found), b"").cast(pa.string())
+        if pieces.adds_space:
+            texts = pc.utf8_slice_codeunits(texts, 1)
+        return pc.if_else(arrays.is_valid(), texts, pa.scalar(None, pa.string()))
+
+    return _with_column(encoded, ids_col, text_col, "string", decode)

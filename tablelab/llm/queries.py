@@ -15,7 +15,7 @@ from tablelab.llm.decontaminate import benchmark_leaks
 from tablelab.llm.language import LanguageModel, fit_language_model, identify_languages
 from tablelab.llm.licenses import license_notices
 from tablelab.llm.passages import remove_repeated_passages
-from tablelab.llm.pieces import piece_decoder, piece_encoder
+from tablelab.llm.pieces import decode_pieces, encode_pieces
 from tablelab.llm.recipes import exact_groups
 from tablelab.llm.shards import shuffle_into_shards
 from tablelab.llm.simhash import simhash_groups
@@ -98,21 +98,20 @@ def leaked_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The piece ids of every document, and whether they decode to its text.
+def piece_model(tokenizer_dir: str | None = None) -> bytes:
+    """The SentencePiece model in ``tokenizer_dir``, or in TOKENIZER_DIR if not given."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL).read_bytes()
 
-    ``tokenizer_dir`` has the model file and is taken from TOKENIZER_DIR if not given.
-    """
-    model = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL).read_bytes()
-    return (
-        load(spark, data_dir, "documents")
-        .select("doc_id", "text", piece_encoder(model)("text").alias("piece_ids"))
-        .select(
-            "doc_id",
-            F.size("piece_ids").alias("n_pieces"),
-            "piece_ids",
-            F.col("text").eqNullSafe(piece_decoder(model)("piece_ids")).alias("restored"),
-        )
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The piece ids of every document, and whether they decode to its text."""
+    model = piece_model(tokenizer_dir)
+    encoded = encode_pieces(load(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return decode_pieces(encoded, model).select(
+        "doc_id",
+        F.size("piece_ids").alias("n_pieces"),
+        "piece_ids",
+        F.col("text").eqNullSafe(F.col("decoded")).alias("restored"),
     )
 
 

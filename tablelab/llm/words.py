@@ -18,9 +18,15 @@ SLICE_BYTES = 4 << 20
 def text_slices(
     batches: Iterator[pa.RecordBatch], text_col: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, in slices of about ``limit`` bytes of text."""
+    """The rows of ``batches`` in order, in slices of about ``limit`` bytes of text.
+
+    The column may also hold arrays of 32-bit integers.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False)
+        column = batch[text_col]
+        lists = pa.types.is_list(column.type)
+        sizes = pc.multiply(pc.list_value_length(column), 4) if lists else pc.binary_length(column)
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):

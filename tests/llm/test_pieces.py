@@ -12,7 +12,7 @@ from tablelab.llm import pieces
 TEXTS = [
     None, "", " ", "   ", "The house of the rising sun", "  two  spaces\tand\nlines  ", "naïve Ünïcode",
     "日本語のテキスト", "🦊🦊 emoji \U0001f9ff", "x" * 500, "ab" * 20_000, "word " * 20_000, "\x00\x01", "don't",
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -52,11 +52,11 @@ def test_ids_are_those_of_the_library(model, byte_fallback):
 
 def test_texts_come_back_exactly(spark, model):
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
-    encoded = table.withColumn("ids", pieces.piece_encoder(model)("text"))
-    got = {r.doc_id: r for r in encoded.withColumn("back", pieces.piece_decoder(model)("ids")).collect()}
+    encoded = pieces.encode_pieces(table, model, ids_col="ids")
+    got = {r.doc_id: r for r in pieces.decode_pieces(encoded, model, "ids", "back").collect()}
     assert [got[i].back for i in range(len(TEXTS))] == TEXTS
     assert got[0].ids is None and got[1].ids == []
-    assert encoded.limit(0).count() == 0
+    assert pieces.encode_pieces(table.limit(0), model).count() == 0
 
 
 def test_a_full_memory_is_emptied(model, monkeypatch):
