@@ -174,7 +174,7 @@ def fit_language_model(
                         pa.array([x.astype(np.int32)], pa.list_(pa.int32())) for x in (buckets, counts)
                     )],
                     ["lang", "buckets", "counts"],
-                )
+                )
 
     sample = (
         texts.where(chance < share)
@@ -210,7 +210,7 @@ def identify_languages(
                 [batch["id"], pa.array([s[0] for s in said], pa.string()),
                  pa.array([s[1] for s in said], pa.float64())],
                 ["id", "lang_pred", "score"],
-            )
+            )
 
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()

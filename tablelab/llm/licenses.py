@@ -60,7 +60,7 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights"),
-]
+]
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -209,7 +209,7 @@ def write_token_files(
                 ("part", pa.int32()), ("before", pa.int64()), ("ids", pa.list_(batch["id"].type)),
                 ("sizes", pa.list_(pa.int32())), ("base", pa.int64()), ("rules", pa.binary()),
                 ("lengths", pa.binary()), ("symbols", pa.binary()),
-            ])
+            ])
             for name, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 names.append(name)
                 runs.append(ids + end)
@@ -264,7 +264,7 @@ def read_token_files(spark: SparkSession, path: str, wanted: list | None = None)
                     [names.take(pa.array(at)), pa.array(first + ends[at] - sizes[at]),
                      pa.array(sizes[at].astype(np.int64)), pa.array(runs, pa.binary())],
                     ["id", "start", "n_tokens", "token_ids"],
-                )
+                )
 
     return files.join(F.broadcast(starts), "part").mapInArrow(
         documents, f"id {kind}, start bigint, n_tokens bigint, token_ids binary"

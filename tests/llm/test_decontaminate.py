@@ -10,7 +10,7 @@ from tablelab.llm.decontaminate import benchmark_leaks
 TRAIN = "A train leaves Dover at 9 and runs 120 km in 2 hours. How far does the train run in 5 hours if Anna waits 2 hours in Dover?"
 PLAIN = "the quick brown fox jumps over the lazy dog while seven grey cats sleep under an old wooden table"
 QUESTIONS = [(1, TRAIN), (2, PLAIN), (2, "another text of question two which shares its id but not its words"),
-             (3, None), (4, "too short"), (5, ""), (None, "a question without any id that is nowhere to be found")]
+             (3, None), (4, "too short"), (5, ""), (None, "a question without any id that is nowhere to be found")]
 FILLER = "some text that goes on and has nothing to do with any question at all "
 DOCUMENTS = {
     1: TRAIN,
@@ -25,7 +25,7 @@ DOCUMENTS = {
     8: " ".join(PLAIN.split()[:15]),  # 11 of 15 windows left
     9: FILLER * 50, 10: None, 11: "", 12: "too short",
     13: "another text of question two which shares its id but not its words",
-}
+}
 
 
 @pytest.fixture(scope="module")

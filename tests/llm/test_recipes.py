@@ -13,7 +13,7 @@ ROWS = [
     (1, "Plain text", "x"), (2, "plain TEXT", "y"), (3, "École", "x"), (4, "école", None),
     (5, None, "x"), (6, "", "x"), (7, LONG, "x"), (8, LONG.upper(), "x"), (9, LONG + "!", "x"),
     (10, "x" * 20000, "x"), (11, "X" * 20000, "x"), (12, "İstanbul", "x"), (13, "\n\n", "x"),
-]
+]
 SCHEMA = "doc_id long, text string, recipe string"
 
 
@@ -45,5 +45,5 @@ def test_null_ids_repeated_rows_and_an_empty_table(spark):
     got = recipes.exact_groups(spark.createDataFrame(rows, SCHEMA)).select("doc_id", "kept")
     assert sorted(map(tuple, got.collect()), key=str) == [
         (2, True), (2, True), (None, False), (None, True),
-    ]
+    ]
     assert recipes.exact_groups(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -15,7 +15,7 @@ TEXTS = [
     None, "", " ", "  ", "a b", "a  b", "a \n b", "a\n b", "a\n \nb", " lead", "trail ", "don't stop",
     "x<|endoftext|> y", "日本 語", "    odd", "tab\t \tmix", "word " * 5000, "z" * 3000, "🦊 fox",
     "a\x1c b \x1c c", "\x85 \x85 ", "long" * 30 + " " + "long" * 30,
-]
+]
 
 
 @pytest.fixture(scope="module")

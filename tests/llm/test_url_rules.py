@@ -6,7 +6,7 @@ from tablelab.llm import url_rules
 RULES = [
     ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
     ("com", "/fr/", "allow"), ("com", "/de/", "block"), ("bücher.com", "/ä", "block"),
-]
+]
 # Made-up URLs with odd forms.
 URLS = [
     None, "", "no scheme", "http://", "http://org", "http://org/", "http://EXAMPLE.org/es/x?y=/",
@@ -14,7 +14,7 @@ URLS = [
     "http://x.com/fr/", "http://x.com/de/a://b.org/", "http://x.com?u=/de/", "a://b://c.org/",
     "http://.org/", "http://org./", "http://bücher.com/äx", "http://x.com/DE/", "x\n://com/de/\n1",
     "http://" + "a." * 300 + "com/de/" + "b" * 5000,
-]
+]
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
