@@ -1,18 +1,20 @@
 """Removing passages that also stand in an earlier document.
 
-Every run of ``window`` words is compared with those of all other documents, in three steps
-that each leave less to move:
+Every run of ``window`` words is compared with those of all other documents, in steps that
+each leave less to move:
 
 1. Each window is represented by the smallest hash among its short word runs. Equal windows
    have equal representatives, and neighbouring windows mostly share one, so a document has
    few. Count-min counters of the representatives, counted in every partition and merged,
-   overestimate how often a window occurs: what they call unique is unique, and is dropped.
-2. Neighbouring windows with one representative form a segment. A segment that stands as a
-   whole in an earlier document is settled, however many copies there are.
-3. The windows of all other suspected segments are grouped exactly, by 128-bit hashes.
-
-No window that occurs twice is lost on the way. The counters are rows of a table, so the
-sketch is as wide as it needs to be and lies spread over the cluster.
+   overestimate how often a window occurs: what they call unique is unique.
+2. A second pass cuts the documents into segments, neighbouring windows that share a
+   representative, and leaves out those that are unique by the counters. A segment that
+   stands as a whole in an earlier document is settled, however many copies there are.
+3. Windows can be equal only within one representative. Where different segments share one,
+   their windows are grouped exactly, by 128-bit hashes.
+
+No window that occurs twice is lost on the way. The counters take a fixed room; a corpus
+that fills them sends more segments to the second step, with the same result.
 """
 
 from __future__ import annotations
@@ -25,15 +27,15 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tablelab.llm.skew import join_groups
+from tablelab.operators.skew import join_groups
+from tablelab.llm.stored import collect_bits, has_bit, stored
 from tablelab.llm.words import split_words, text_numbers, text_slices
-from tablelab.session import checkpointed
 
 #: Words in the runs whose smallest hash represents a window.
 GRAM = 8
-#: Rows of counters, and counters in each.
+#: Rows of counters. A row has 2 ** COUNTER_BITS of them, each found by as many bits of a hash.
 SKETCH_ROWS = 2
-SKETCH_WIDTH = 1 << 40
+COUNTER_BITS = 28
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -94,8 +96,30 @@ def window_hashes(words: pa.Array, starts: np.ndarray, window: int):
     )
 
 
-def _segments(texts: DataFrame, window: int, kind: str) -> DataFrame:
-    """One row per segment: its first window, number of windows, representative and hash."""
+def _counter(low: np.ndarray, row: int) -> np.ndarray:
+    return (low >> np.uint64(row * COUNTER_BITS)) & np.uint64((1 << COUNTER_BITS) - 1)
+
+
+def _repeated_counters(texts: DataFrame, window: int, kind: str) -> list[np.ndarray]:
+    """For each row of counters, a bit map of those that counted more than one segment."""
+    lows = stored(_segments(texts, window, kind).select("low"))
+    maps = []
+    for row in range(SKETCH_ROWS):
+        shifted = F.shiftrightunsigned("low", row * COUNTER_BITS)
+        counter = shifted.bitwiseAND(F.lit((1 << COUNTER_BITS) - 1)).alias("counter")
+        counted = lows.groupBy(counter).count().where("count > 1").select("counter")
+        maps.append(collect_bits(counted, COUNTER_BITS))
+    return maps
+
+
+def _segments(
+    texts: DataFrame, window: int, kind: str, repeated: list[np.ndarray] | None = None
+) -> DataFrame:
+    """One row per segment: its first window, number of windows, representative and hash.
+
+    ``repeated`` has a bit map for each row of counters; segments with a representative that
+    a map lacks are left out.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -110,6 +134,9 @@ def _segments(texts: DataFrame, window: int, kind: str) -> DataFrame:
             age = np.arange(len(inside)) - np.repeat(run, np.diff(np.append(run, len(inside))))
             at = np.flatnonzero(age % window == 0)
             count = np.diff(np.append(at, len(inside)))
+            for row, counters in enumerate(repeated or ()):
+                again = has_bit(counters, _counter(low[inside[at]], row))
+                at, count = at[again], count[again]
             first, last = inside[at], inside[at + count - 1]
             text = np.searchsorted(starts, first, side="right") - 1
             hashes = [
@@ -135,22 +162,21 @@ def _windows(suspects: DataFrame, window: int, kind: str) -> DataFrame:
     """One row per window of the suspected segments of each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices([batch.filter(pc.is_valid(batch["spans"]))], "text"):
-                words, starts = split_words(part["text"])
-                _, one, two, inside = window_hashes(words, starts, window)
-                at, text = _marked(part["spans"], starts)
-                keep = np.isin(at, inside)
-                at, text = at[keep], text[keep]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part["id"].take(pa.array(text)),
-                        pa.array((at - starts[text]).astype(np.int32)),
-                        pa.array(one[at].view(np.int64)),
-                        pa.array(two[at].view(np.int64)),
-                    ],
-                    ["id", "start", "one", "two"],
-                )
+        for part in text_slices(batches, "text"):
+            words, starts = split_words(part["text"])
+            _, one, two, inside = window_hashes(words, starts, window)
+            at, text = _marked(part["spans"], starts)
+            keep = np.isin(at, inside)
+            at, text = at[keep], text[keep]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part["id"].take(pa.array(text)),
+                    pa.array((at - starts[text]).astype(np.int32)),
+                    pa.array(one[at].view(np.int64)),
+                    pa.array(two[at].view(np.int64)),
+                ],
+                ["id", "start", "one", "two"],
+            )
 
     return suspects.mapInArrow(cut, f"id {kind}, start int, one bigint, two bigint")
 
@@ -193,27 +219,27 @@ def remove_repeated_passages(
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    segments = checkpointed(_segments(texts.where("id is not null"), window, kind))
-    suspects = segments
-    for row in range(SKETCH_ROWS):
-        counter = F.pmod(F.xxhash64("low", F.lit(row)), F.lit(SKETCH_WIDTH)).alias("counter")
-        repeated = segments.groupBy(counter).count().where("count > 1").select("counter")
-        suspects = join_groups(suspects.withColumn("counter", counter), repeated, ["counter"], "left_semi")
-    suspects = suspects.drop("counter", "low")
-
-    def judged(rows: DataFrame) -> DataFrame:
-        """``rows`` with ``again``: whether an earlier document has the same hashes."""
-        earliest = rows.groupBy("one", "two").agg(F.min("id").alias("earliest"))
-        return join_groups(rows, earliest, ["one", "two"]).withColumn("again", F.expr("earliest < id"))
-
-    compared = checkpointed(judged(suspects).select("id", "start", "windows", "again"))
-    unsettled = _spans(compared.where("not again"), "windows")
-    windows = _windows(texts.join(unsettled, "id", "left"), window, kind)
+    named = texts.where("id is not null")
+    suspects = _segments(named, window, kind, _repeated_counters(named, window, kind))
+
+    def repeats(rows: DataFrame, how: str) -> DataFrame:
+        """``rows`` joined to ``earliest``, the first of several documents with their hashes."""
+        several = rows.groupBy("one", "two").agg(F.min("id").alias("earliest"), F.max("id").alias("latest"))
+        several = several.where("earliest < latest").drop("latest")
+        return join_groups(rows, several, ["one", "two"], how)
+
+    again = F.coalesce(F.col("earliest") < F.col("id"), F.lit(False)).alias("again")
+    segments = stored(
+        repeats(stored(suspects), "left").select("id", "start", "windows", "low", "one", again)
+    )
+    first = segments.where("not again")
+    contested = first.groupBy("low").agg(F.min("one").alias("a"), F.max("one").alias("b")).where("a < b")
+    unsettled = _spans(join_groups(first, contested.select("low"), ["low"], "left_semi"), "windows")
+    windows = repeats(_windows(texts.join(unsettled, "id"), window, kind), "inner")
     repeated = (
-        judged(windows)
-        .where("again")
+        windows.where("earliest < id")
         .select("id", "start", F.lit(1).alias("windows"))
-        .union(compared.where("again").select("id", "start", "windows"))
+        .union(segments.where("again").select("id", "start", "windows"))
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
