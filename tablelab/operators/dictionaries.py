@@ -1,19 +1,16 @@
 """Value-to-code dictionaries, their inverses, and encoding columns with them.
 
-A dictionary is a table ``(value, code)``. Small dictionaries (checked by counting them)
-are applied as a literal map inside the projection, which needs no join at all; larger
-ones are applied with an equi-join, which Spark plans as a shuffle join.
+A dictionary is a table ``(value, code)`` and is applied with an equi-join. Spark
+broadcasts it if it is small and shuffles both sides if it is not.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.ordering import Ranges, with_position
-
-# Dictionaries up to this many entries are inlined into the plan as a literal map.
-INLINE_LIMIT = 20_000
+from tablelab.session import run_dir
 
 
 def build_positional_dictionary(
@@ -64,41 +61,25 @@ def encode_columns(
 
     The codes are named ``<source>_code``; a value missing from the dictionary gives null.
     """
-    entries = dictionary.count()
-    if entries <= INLINE_LIMIT:
-        rows = dictionary.select(group, value, code).collect()
-        maps: dict[str, list[Column]] = {}
-        for r in rows:
-            if r[value] is not None:
-                maps.setdefault(r[group], []).extend([F.lit(r[value]), F.lit(r[code])])
-        out = df
-        for src, grp in columns.items():
-            kv = maps.get(grp)
-            expr = F.element_at(F.create_map(*kv), F.col(src)) if kv else F.lit(None)
-            out = out.withColumn(f"{src}_code", F.when(F.col(src).isNotNull(), expr).cast("int"))
-        return out
-    out = df
-    for src, grp in columns.items():
-        d = dictionary.where(F.col(group) == grp).select(
-            F.col(value).alias(f"__v_{src}"), F.col(code).cast("int").alias(f"{src}_code")
-        )
-        out = out.join(d, out[src] == d[f"__v_{src}"], "left").drop(f"__v_{src}")
-    return out
+    # Saved as a table, whose size Spark knows: it broadcasts what is small enough for that.
+    path = run_dir(df.sparkSession, "dictionary")
+    dictionary.select(group, value, code).write.parquet(path)
+    saved = df.sparkSession.read.parquet(path)
+    for source, name in columns.items():
+        entries = saved.where(F.col(group) == name).select(F.col(value).alias("value"), code)
+        df = encode(df, source, entries.withColumnRenamed(code, "code"), f"{source}_code")
+    return df
 
 
 def encode(df: DataFrame, col: str, dictionary: DataFrame, out: str) -> DataFrame:
-    """Replace ``col`` by its dictionary code in ``out`` (null when absent)."""
-    d = dictionary.select(F.col("value").alias("__v"), F.col("code").alias(out))
-    if dictionary.count() <= INLINE_LIMIT:
-        d = F.broadcast(d)
+    """Add the dictionary code of ``col`` as ``out`` (null when absent)."""
+    d = dictionary.select(F.col("value").alias("__v"), F.col("code").cast("int").alias(out))
     return df.join(d, df[col] == d["__v"], "left").drop("__v")
 
 
 def decode(df: DataFrame, col: str, inverse: DataFrame, out: str) -> DataFrame:
-    """Replace a code by its value in ``out`` (null when absent)."""
+    """Add the value of the code ``col`` as ``out`` (null when absent)."""
     d = inverse.select(F.col("code").alias("__c"), F.col("value").alias(out))
-    if inverse.count() <= INLINE_LIMIT:
-        d = F.broadcast(d)
     return df.join(d, df[col] == d["__c"], "left").drop("__c")
 
 
