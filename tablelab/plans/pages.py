@@ -13,7 +13,7 @@ from tablelab.functions.text import terms
 from tablelab.session import checkpointed
 from tablelab.sources.tables import load
 
-TERM_FEATURES = 1 << 18
+TERM_FEATURES = 1 << 16
 NUMBERS = ["category_score", "links", "images", "text_ratio", "terms_in_text"]
 
 
@@ -46,7 +46,7 @@ def board_page_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         VectorAssembler(inputCols=NUMBERS, outputCol="numbers"),
         StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True),
         VectorAssembler(inputCols=["weights", "scaled"], outputCol="features"),
-        LogisticRegression(regParam=0.05, elasticNetParam=0.0, maxIter=50),
+        LogisticRegression(regParam=0.05, elasticNetParam=0.0, maxIter=25),
     ]
     model = Pipeline(stages=stages).fit(pages.where("split = 'train' and label is not null"))
     return model.transform(pages.where("split = 'test'")).select(
