@@ -32,7 +32,7 @@ from tablelab.llm.stored import collect_bits, has_bit, stored
 from tablelab.llm.words import split_words, text_numbers, text_slices
 
 #: Words in the runs whose smallest hash represents a window.
-GRAM = 8
+GRAM = 20
 #: Rows of counters. A row has 2 ** COUNTER_BITS of them, each found by as many bits of a hash.
 SKETCH_ROWS = 2
 COUNTER_BITS = 28
