@@ -15,6 +15,7 @@ import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tablelab.operators.skew import join_groups
 
 #: A chunk ends at the first space or line break after 1,024 characters, or at 8,192.
 CHUNK = r"(?s).{1024,8191}?[ \n]|.{1,8192}"
@@ -76,7 +77,7 @@ def exact_groups(
     groups = keyed.groupBy("recipe", "whole").agg(
         F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
-    return keyed.join(groups, ["recipe", "whole"]).select(
+    return join_groups(keyed, groups, ["recipe", "whole"]).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",
