@@ -1,8 +1,9 @@
 """Finding benchmark questions in documents, re-parameterised ones included.
 
 A text becomes a template: numbers, names and units are replaced by typed placeholders, so a
-question that was copied with other values keeps its template. Windows of five template
-words are joined by hash. A document leaks a question if it has at least four fifths of the
+question that was copied with other values keeps its template. A capitalised word at the
+start of a sentence may be a name or not, so its windows are read both ways. Windows of five
+template words are joined by hash. A document leaks a question if it has at least four fifths of the
 question's windows in places where the placeholders agree: along one alignment, equal values
 of the question stand for equal values in the document, and different ones for different ones.
 
@@ -37,6 +38,11 @@ kilogram kilograms ounce ounces pound pounds ton tons tonne tonnes ml l liter li
 gallon gallons second seconds minute minutes hour hours day days week weeks month months year years
 cent cents dollar dollars euro euros $ € £ ¥ mph km/h m/s hz khz mhz ghz w kw v j cal kcal
 """.split()
+#: Words that are not names when they begin a sentence.
+NOT_NAMES = """
+the this that these those there here i you he she it we they his her its our their your
+who whom whose what which when where why how if
+""".split()
 _AROUND = ".,;:!?\"'()[]{}<>«»“”‘’¿¡…"
 _NUMBER = r"^[-+$€£¥]?\d[\d.,/:]*(%|st|nd|rd|th)?$"
 _NUMBER_CODE, _NAME_CODE, _UNIT_CODE = (np.uint64(xxhash.xxh64_intdigest(x)) for x in ("\0number", "\0name", "\0unit"))
@@ -44,12 +50,15 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _FILTER_BITS = 24
 
 
-def template_words(words: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its template code, whether it is a placeholder, and its own value.
+def template_words(
+    words: pa.Array, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word its template code, whether it is a placeholder, whether it may be a name
+    although it is none by its code, and its own value.
 
-    A number has digits and number signs only. A name is a capitalised word that does not
-    begin a sentence; words in capitals throughout are not names. Otherwise case does not count,
-    nor does punctuation around a word.
+    A number has digits and number signs only. A name is a capitalised word; one that begins a
+    sentence only may be a name. Words in capitals throughout are not names. Otherwise case
+    does not count, nor does punctuation around a word.
     """
     encoded = words.dictionary_encode()
     unique, index = encoded.dictionary, encoded.indices.to_numpy()
@@ -70,39 +79,56 @@ def template_words(words: pa.Array, starts: np.ndarray) -> tuple[np.ndarray, np.
     after_number = np.zeros(len(words), dtype=bool)
     after_number[1:] = number[:-1]
     after_number[starts[:-1][np.diff(starts) > 0]] = False
-    name, unit = capital & ~begins & ~number, unit & after_number
+    unit &= after_number
+    name = capital & ~begins & ~number
+    maybe = capital & begins & ~number & ~unit & ~of_words(pc.is_in(bare, pa.array(NOT_NAMES)))
     code = np.select([number, unit, name], [_NUMBER_CODE, _UNIT_CODE, _NAME_CODE], value)
-    return code, number | unit | name, value
+    return code, number | unit | name, maybe, value
 
 
 def _template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """One row per template window: its position, hash and the values of its placeholders.
 
-    ``wanted`` is a packed bit map of hashes; windows outside it are left out.
+    A window has one row for each way to read the words in it that may be names. ``wanted`` is a packed bit map of hashes; windows outside it are left out.
     """
+    spots = np.arange(WINDOW)
+    powers = [np.uint64(pow(_MULTIPLIER, WINDOW - 1 - k, 1 << 64)) for k in spots.tolist()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             words, starts = split_words(part["text"])
             if len(words) < WINDOW:
                 continue
-            code, placeholder, value = template_words(words, starts)
+            code, placeholder, maybe, value = template_words(words, starts)
             text = text_numbers(starts)
             hashes = run_hashes(code, WINDOW, _MULTIPLIER)
-            keep = (starts[1:][text] - np.arange(len(words)))[: len(hashes)] >= WINDOW
-            if wanted is not None:
-                bit = hashes >> np.uint64(64 - _FILTER_BITS)
-                keep &= (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("u1")) & 1 == 1
-            at = np.flatnonzero(keep)
-            near = at[:, None] + np.arange(WINDOW)
-            filled = placeholder[near]
+            count = len(hashes)
+            whole = (starts[1:][text] - np.arange(len(words)))[:count] >= WINDOW
+            open_spots = sum(maybe[k : k + count].astype(np.uint8) << k for k in spots.tolist())
+            as_name = _NAME_CODE - code
+            readings = []
+            # Each bit of a reading is a word that is taken for a name.
+            for reading in range(1 << WINDOW):
+                at = np.flatnonzero(whole & (open_spots & reading == reading))
+                read = hashes[at]
+                for k in spots.tolist():
+                    if reading >> k & 1:
+                        read += as_name[at + k] * powers[k]
+                if wanted is not None:
+                    bit = read >> np.uint64(64 - _FILTER_BITS)
+                    keep = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("u1")) & 1 == 1
+                    at, read = at[keep], read[keep]
+                near = at[:, None] + spots
+                readings.append((at, read, placeholder[near] | (reading >> spots & 1 == 1)))
+            at, read, filled = map(np.concatenate, zip(*readings))
+            near = at[:, None] + spots
             ends = np.concatenate(([0], np.cumsum(filled.sum(axis=1)))).astype(np.int32)
             slots = pa.ListArray.from_arrays(pa.array(ends), pa.array(value[near][filled].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [
                     part["id"].take(pa.array(text[at])),
                     pa.array((at - starts[text[at]]).astype(np.int32)),
-                    pa.array(hashes[at].view(np.int64)),
+                    pa.array(read.view(np.int64)),
                     slots,
                 ],
                 ["id", "at", "hash", "slots"],
@@ -150,8 +176,9 @@ def benchmark_leaks(
     shared = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("uses"))
     windows = checkpointed(
         join_groups(windows, shared, ["hash"])
-        .withColumn("size", F.count(F.lit(1)).over(of_question))
-        .withColumn("rarity", F.row_number().over(of_question.orderBy("uses", "place")))
+        .withColumn("size", F.max("place").over(of_question) + 1)
+        .withColumn("uses", F.sum("uses").over(Window.partitionBy("question", "place")))
+        .withColumn("rarity", F.dense_rank().over(of_question.orderBy("uses", "place")))
     )
     wanted = _bit_map(windows)
     found = checkpointed(_template_windows(texts.where("id is not null"), wanted))

@@ -45,6 +45,22 @@ def test_copies_and_new_parameters_are_caught_and_others_left_alone(spark, bench
     assert {r.doc_id: r.similarity for r in got}[7] == 0.8
 
 
+def test_names_that_begin_sentences_may_change(spark):
+    tom = "Tom has 5 red apples and 3 green apples. Tom gives 2 apples to Anna. How many apples does Tom have left now?"
+    eva = "Eva buys 4 large boxes of tea for the office. Eva pays 12 dollars with her card. How much was one box?"
+    benchmark = spark.createDataFrame([(1, tom), (2, eva)], "item_id long, text string")
+    rows = [
+        (1, tom.replace("Tom", "Sam"), None),
+        (2, eva.replace("Eva", "Omar"), None),  # never inside a sentence
+        (3, "Later that day Omar" + eva.replace("Eva", "Omar")[4:], None),  # inside one here only
+        (4, tom.replace("Tom", "the old man"), None),
+    ]
+    got = leaks(spark, rows, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity, r.same_values) for r in got} == {
+        (1, 1, 1.0, False), (2, 2, 1.0, False), (3, 2, 1.0, False)
+    }
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark, benchmark):
     rows = [(None, PLAIN, None), (5, PLAIN, None), (5, PLAIN, None), (6, PLAIN + " " + PLAIN, None)]
     got = leaks(spark, rows, benchmark).select("doc_id", "item_id", "similarity").collect()
