@@ -3,9 +3,11 @@
 A text becomes a template: numbers, names and units are replaced by typed placeholders, so a
 question that was copied with other values keeps its template. A capitalised word at the
 start of a sentence may be a name or not, so its windows are read both ways. Windows of five
-template words are joined by hash. A document leaks a question if it has at least four fifths of the
-question's windows in places where the placeholders agree: along one alignment, equal values
-of the question stand for equal values in the document, and different ones for different ones.
+template words are joined by hash. A document leaks a question if it has at least four fifths
+of the question's windows in places where the placeholders agree: along one alignment, a value
+of the question stands for the document value that it meets most often. Windows that break
+this are left out, unless all their values are unchanged. Different values of the question may
+stand for the same value in the document.
 
 A bit map of fixed size lets tasks drop nearly all document windows before the join. A
 question is first looked up by its rarest windows only. A document that has none of them
@@ -15,13 +17,13 @@ do not pair every document with every question.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tablelab.llm.passages import run_hashes
 from tablelab.operators.skew import join_groups
@@ -89,7 +91,8 @@ def template_words(
 def _template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """One row per template window: its position, hash and the values of its placeholders.
 
-    A window has one row for each way to read the words in it that may be names. ``wanted`` is a packed bit map of hashes; windows outside it are left out.
+    A window has one row for each way to read the words in it that may be names; ``open`` has
+    a bit for each of them that is not read as a name. ``wanted`` is a packed bit map of hashes; windows outside it are left out.
     """
     spots = np.arange(WINDOW)
     powers = [np.uint64(pow(_MULTIPLIER, WINDOW - 1 - k, 1 << 64)) for k in spots.tolist()]
@@ -119,8 +122,9 @@ def _template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Dat
                     keep = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype("u1")) & 1 == 1
                     at, read = at[keep], read[keep]
                 near = at[:, None] + spots
-                readings.append((at, read, placeholder[near] | (reading >> spots & 1 == 1)))
-            at, read, filled = map(np.concatenate, zip(*readings))
+                filled = placeholder[near] | (reading >> spots & 1 == 1)
+                readings.append((at, read, filled, open_spots[at] & ~np.uint8(reading)))
+            at, read, filled, unread = map(np.concatenate, zip(*readings))
             near = at[:, None] + spots
             ends = np.concatenate(([0], np.cumsum(filled.sum(axis=1)))).astype(np.int32)
             slots = pa.ListArray.from_arrays(pa.array(ends), pa.array(value[near][filled].view(np.int64)))
@@ -130,12 +134,13 @@ def _template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Dat
                     pa.array((at - starts[text[at]]).astype(np.int32)),
                     pa.array(read.view(np.int64)),
                     slots,
+                    pa.array(unread.astype(np.int32)),
                 ],
-                ["id", "at", "hash", "slots"],
+                ["id", "at", "hash", "slots", "open"],
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"id {kind}, at int, hash bigint, slots array<bigint>")
+    return texts.mapInArrow(cut, f"id {kind}, at int, hash bigint, slots array<bigint>, open int")
 
 
 def _bit_map(hashes: DataFrame) -> np.ndarray:
@@ -146,6 +151,61 @@ def _bit_map(hashes: DataFrame) -> np.ndarray:
     return np.packbits(marked, bitorder="little")
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _prevailing(slots: Column) -> Column:
+    """For each question value in ``slots`` its pair with the document value it meets most often.
+
+    Of equally frequent pairs a changed one is taken: unchanged windows count in any case.
+    """
+
+    def rank(pair: Column) -> Column:
+        count = F.size(F.filter(slots, lambda s: s == pair))
+        return F.struct(count, pair["values"] != pair["slots"], pair["slots"])
+
+    def best(ranked: Column) -> Column:
+        def beaten(pair: Column) -> Column:
+            return F.exists(
+                ranked,
+                lambda r: (r["pair"]["values"] == pair["pair"]["values"]) & (r["rank"] > pair["rank"]),
+            )
+
+        return F.filter(ranked, lambda r: ~beaten(r))["pair"]
+
+    def chosen(pairs: Column) -> Column:
+        ranked = F.transform(pairs, lambda p: F.struct(p.alias("pair"), rank(p).alias("rank")))
+        one_each = F.size(pairs) == F.size(F.array_distinct(pairs["values"]))
+        return F.when(one_each, pairs).otherwise(_let(ranked, best))
+
+    return _let(F.array_distinct(slots), chosen)
+
+
+def _agreeing_places(windows: Column) -> Column:
+    """The places of one alignment where the values agree, and whether they are unchanged.
+
+    ``windows`` has for each place its pairs of question and document values.
+    """
+
+    def places(prevailing: Column) -> Column:
+        agreeing = F.filter(
+            windows,
+            lambda w: F.forall(w["slots"], lambda s: s["values"] == s["slots"])
+            | F.forall(w["slots"], lambda s: F.array_contains(prevailing, s)),
+        )
+        return F.transform(
+            agreeing,
+            lambda w: F.struct(
+                w["place"].alias("place"),
+                F.forall(w["slots"], lambda s: s["values"] == s["slots"]).alias("same"),
+            ),
+        )
+
+    return _let(_let(F.flatten(windows["slots"]), _prevailing), places)
+
+
 def benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -170,7 +230,7 @@ def benchmark_leaks(
         .select(F.struct("item", F.sha2("text", 256).alias("digest")).alias("id"), "text")
     )
     windows = _template_windows(questions).withColumnsRenamed(
-        {"id": "question", "at": "place", "slots": "values"}
+        {"id": "question", "at": "place", "slots": "values", "open": "asked_open"}
     )
     of_question = Window.partitionBy("question")
     shared = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("uses"))
@@ -187,24 +247,30 @@ def benchmark_leaks(
     rare = windows.where(F.col("rarity") <= F.floor(F.col("size") * (1 - SIMILARITY) + 1e-9) + 1)
     pairs = found.select("id", "hash").join(rare.select("question", "hash"), "hash")
     pairs = pairs.select("id", "question").distinct()
-    matched = found.join(pairs, "id").join(windows, ["question", "hash"])
+    # Where both words may be names, only the reading as names counts.
+    matched = (
+        found.join(pairs, "id")
+        .join(windows, ["question", "hash"])
+        .where(F.col("open").bitwiseAND(F.col("asked_open")) == 0)
+    )
     aligned = (
-        matched.withColumn("slot", F.arrays_zip("values", "slots"))
-        .groupBy("id", "question", "size", (F.col("at") - F.col("place")).alias("shift"))
+        matched.groupBy("id", "question", "size", (F.col("at") - F.col("place")).alias("shift"))
+        .agg(F.collect_set(F.struct("place", F.arrays_zip("values", "slots").alias("slots"))).alias("windows"))
+        .withColumn("places", _agreeing_places(F.col("windows")))
+    )
+    places = F.flatten(F.collect_list("places"))
+    return (
+        aligned.groupBy("id", "question", "size")
         .agg(
-            F.collect_set("place").alias("places"),
-            F.array_distinct(F.flatten(F.collect_list("slot"))).alias("slot"),
+            F.array_distinct(places["place"]).alias("places"),
+            F.array_distinct(F.filter(places, lambda p: p["same"])["place"]).alias("same"),
         )
-        .where(
-            (F.size("slot") == F.size(F.array_distinct("slot.values")))
-            & (F.size("slot") == F.size(F.array_distinct("slot.slots")))
+        .select(
+            "id",
+            "question",
+            (F.size("places") / F.col("size")).alias("similarity"),
+            (F.size("same") == F.size("places")).alias("same_values"),
         )
-        .withColumn("same", F.forall("slot", lambda s: s["values"] == s["slots"]))
-    )
-    similarity = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("size")
-    return (
-        aligned.groupBy("id", "question")
-        .agg(similarity.alias("similarity"), F.every("same").alias("same_values"))
         .where(F.col("similarity") >= SIMILARITY)
         .groupBy(F.col("id").alias(id_col), F.col("question.item").alias(item_id_col))
         .agg(F.max("similarity").alias("similarity"), F.some("same_values").alias("same_values"))

@@ -17,7 +17,7 @@ DOCUMENTS = {
     2: FILLER * 30 + TRAIN + " " + FILLER * 3,
     # Other numbers and names, each in place of the same one.
     3: FILLER + TRAIN.replace("120", "300").replace("2 hours", "7 hours").replace("Dover", "Calais").replace("Anna", "Omar"),
-    # The same template, but Dover becomes two places.
+    # A copy with one of two equal names changed.
     4: TRAIN.replace("Dover at", "Calais at"),
     5: FILLER + PLAIN.upper() + "!",
     6: PLAIN.replace("jumps", "leaps"),  # 5 of 15 windows lost
@@ -40,8 +40,8 @@ def leaks(spark, rows, benchmark):
 
 def test_copies_and_new_parameters_are_caught_and_others_left_alone(spark, benchmark):
     got = leaks(spark, [(i, t, "x") for i, t in DOCUMENTS.items()], benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 1), (3, 1), (5, 2), (7, 2), (13, 2)}
-    assert {r.doc_id for r in got if not r.same_values} == {3}
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (7, 2), (13, 2)}
+    assert {r.doc_id for r in got if not r.same_values} == {3, 4}
     assert {r.doc_id: r.similarity for r in got}[7] == 0.8
 
 
@@ -61,6 +61,32 @@ def test_names_that_begin_sentences_may_change(spark):
     }
 
 
+def test_values_may_coincide_and_windows_that_break_the_mapping_are_left_out(spark):
+    fruit = "a basket holds 3 apples and 5 pears and nobody eats any of them today"
+    coins = "the first box has 7 coins in it while the second one also has 7 coins but no lid"
+    words = [f"word{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
+    # The value 8 six times, each in windows of its own.
+    eights = " ".join(" ".join(words[4 * i : 4 * i + 4]) + " 8" for i in range(6)) + " x y z w"
+
+    def eight(*new):
+        parts = eights.split("8")
+        return "".join(p + n for p, n in zip(parts, [*map(str, new), ""]))
+
+    benchmark = spark.createDataFrame([(1, fruit), (2, coins), (3, eights)], "item_id long, text string")
+    rows = [
+        (1, fruit.replace("3", "4").replace("5", "4"), None),
+        (2, coins.replace("7 coins in", "9 coins in"), None),
+        (3, eight(6, 6, 6, 6, 6, 2), None),  # 5 of 30 windows break the mapping
+        (4, eight(1, 2, 3, 4, 5, 6), None),  # no value prevails
+        (5, eight(8, 8, 8, 1, 2, 3), None),
+    ]
+    got = {(r.doc_id, r.item_id): r for r in leaks(spark, rows, benchmark).collect()}
+    assert set(got) == {(1, 1), (2, 2), (3, 3)}
+    assert not any(r.same_values for r in got.values())
+    assert got[1, 1].similarity == got[2, 2].similarity == 1
+    assert got[3, 3].similarity == 25 / 30
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark, benchmark):
     rows = [(None, PLAIN, None), (5, PLAIN, None), (5, PLAIN, None), (6, PLAIN + " " + PLAIN, None)]
     got = leaks(spark, rows, benchmark).select("doc_id", "item_id", "similarity").collect()
