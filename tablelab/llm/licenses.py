@@ -9,15 +9,20 @@ has a notice, some window of it lies within the notice, and the two windows diff
 edits. With a similarity of two thirds, which a copy that keeps four fifths of the shingles
 has on average, six bands of one hash miss a window once in 700 times; notices that are too
 short for that are looked up by each of their shingles, which misses none.
+
+Many notices share most of their words. One that names the version of its license needs a
+shingle with that version, and of notices that match the same words the fullest is reported.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tablelab.llm.license_templates import templates
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -25,7 +30,8 @@ SIMILARITY = 0.8
 #: for the second kind.
 SHORT, LONG = (1, 1, 1), (8, 4, 6)
 LONG_NOTICE = 12
-_FILTER_BITS = 20
+_FILTER_BITS = 22
+_BUCKET_BITS = 14
 
 #: Wordings by which texts state a common license.
 NOTICES = [
@@ -61,6 +67,7 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights"),
 ]
+NOTICES += [notice for notice in templates() if notice not in NOTICES]
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -107,17 +114,39 @@ def _band_keys(shingles: Column, size: int, step: int, bands: int) -> Column:
     )
 
 
+def version_places(license: str, notice: str) -> list[int]:
+    """The numbers of the shingles of ``notice`` that hold the version in the license's name."""
+    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", notice.lower())
+    version = re.search(r"-(\d+)\.(\d+)", license)
+    if not version:
+        return []
+    major, minor = version.groups()
+    for wanted in ([major, minor], [f"v{major}", minor], [major], [f"v{major}"]):
+        size, last = len(wanted), len(words) - SHINGLE
+        at = [i for i in range(len(words)) if words[i : i + size] == wanted]
+        if at:
+            return sorted({k for i in at for k in range(max(0, i + size - SHINGLE), min(i, last) + 1)})
+    return []
+
+
 def _prepared(spark: SparkSession, notices: list[tuple[str, str]]) -> list[dict]:
     """The notices with their shingles and band keys; those without a shingle are left out."""
-    rows = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("notice")) for name, text in notices]
-    table = spark.range(1).select(F.inline(F.array(*rows)))
+    rows = [
+        {"license": name, "notice": text, "places": version_places(name, text)} for name, text in notices
+    ]
+    kind = "array<struct<license:string,notice:string,places:array<int>>>"
+    table = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
     table = table.withColumn("shingles", _shingles(F.col("notice")))
     (short, _, short_bands), (long, _, long_bands) = SHORT, LONG
     keys = F.when(
         F.size("shingles") < LONG_NOTICE, _band_keys(F.col("shingles"), short, 1, short_bands)
     ).otherwise(_band_keys(F.col("shingles"), long, 1, long_bands))
     found = table.where(F.size("shingles") > 0).select(
-        "license", "notice", F.array_distinct("shingles").alias("shingles"), F.array_distinct(keys).alias("keys")
+        "license",
+        "notice",
+        F.array_distinct("shingles").alias("shingles"),
+        F.array_distinct(keys).alias("keys"),
+        F.transform("places", lambda i: F.get("shingles", i)).alias("version"),
     )
     return [r.asDict() for r in found.collect()]
 
@@ -130,7 +159,8 @@ def license_notices(
 ) -> DataFrame:
     """The notices that each document contains: one row per document and notice.
 
-    ``notices`` are (license, wording) pairs. Returns ``id_col``, ``license``, ``notice`` and
+    ``notices`` are (license, wording) pairs. A notice is left out if all words that it matches
+    also belong to a match with more words, or with as many and a higher similarity. Returns ``id_col``, ``license``, ``notice`` and
     ``similarity``, the share of the notice's shingles in the document, 0.8 or more. A wording
     of fewer than five words matches nothing, as do null and shorter texts. A repeated row
     repeats its result, an empty table gives an empty one, and other columns are ignored.
@@ -140,11 +170,17 @@ def license_notices(
     marked = [0] * (1 << (_FILTER_BITS - 6))
     for key in {key for notice in prepared for key in notice["keys"]}:
         marked[(key & low) >> 6] |= 1 << (key & 63)
-    # Constants of the plan: a bit map of all band keys, and the notices.
+    buckets = [set() for _ in range(1 << _BUCKET_BITS)]
+    for number, notice in enumerate(prepared):
+        for key in notice.pop("keys"):
+            buckets[key & ((1 << _BUCKET_BITS) - 1)].add(number)
+    # Constants of the plan: a bit map of all band keys, the numbers of the notices by the low
+    # bits of their keys, and the notices.
+    numbers = F.from_json(F.lit(json.dumps([sorted(b) for b in buckets])), "array<array<int>>")
     bits = F.from_json(F.lit(json.dumps([b - (b >> 63 << 64) for b in marked])), "array<bigint>")
     known = F.from_json(
         F.lit(json.dumps(prepared)),
-        "array<struct<license:string,notice:string,shingles:array<bigint>,keys:array<bigint>>>",
+        "array<struct<license:string,notice:string,shingles:array<bigint>,version:array<bigint>>>",
     )
 
     def is_marked(key: Column) -> Column:
@@ -154,16 +190,40 @@ def license_notices(
 
     def matches(shingles: Column) -> Column:
         def match(notice: Column) -> Column:
-            there = F.size(F.array_intersect(notice["shingles"], shingles))
+            there = F.array_intersect(notice["shingles"], shingles)
             return F.struct(
                 notice["license"].alias("license"),
                 notice["notice"].alias("notice"),
-                (there / F.size(notice["shingles"])).alias("similarity"),
+                (F.size(there) / F.size(notice["shingles"])).alias("similarity"),
+                there.alias("there"),
+                ((F.size(notice["version"]) == 0) | F.arrays_overlap(notice["version"], there)).alias("versioned"),
+            )
+
+        def best(found: Column) -> Column:
+            def beaten(one: Column) -> Column:
+                def rank(m: Column) -> Column:
+                    return F.struct(F.size(m["there"]), m["similarity"])
+
+                return F.exists(
+                    found,
+                    lambda o: (rank(o) > rank(one)) & (F.size(F.array_except(one["there"], o["there"])) == 0),
+                )
+
+            return F.transform(
+                F.filter(found, lambda m: ~beaten(m)),
+                lambda m: F.struct(*[m[c].alias(c) for c in ("license", "notice", "similarity")]),
+            )
+
+        def matched(keys: Column) -> Column:
+            bucket = F.lit((1 << _BUCKET_BITS) - 1)
+            near = F.flatten(F.transform(keys, lambda k: F.get(numbers, k.bitwiseAND(bucket).cast("int"))))
+            return F.filter(
+                F.transform(F.array_distinct(near), lambda i: _let(F.get(known, i), match)),
+                lambda m: (m["similarity"] >= SIMILARITY) & m["versioned"],
             )
 
         keys = F.concat(*[F.filter(_band_keys(shingles, *kind), is_marked) for kind in (SHORT, LONG)])
-        retrieved = _let(keys, lambda k: F.filter(known, lambda n: F.arrays_overlap(n["keys"], k)))
-        return F.transform(retrieved, match)
+        return _let(_let(keys, lambda k: F.when(F.size(k) > 0, matched(k))), best)
 
     return (
         documents.select(

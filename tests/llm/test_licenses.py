@@ -3,7 +3,7 @@
 import random
 import re
 
-from tablelab.llm.licenses import NOTICES, license_notices
+from tablelab.llm.licenses import NOTICES, license_notices, version_places
 
 SCHEMA = "doc_id long, text string, keys string"
 
@@ -15,11 +15,19 @@ def shingles(text):
 
 def brute(rows, notices):
     found = set()
+    known = []
+    for name, notice in notices:
+        words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", notice.lower())
+        version = {tuple(words[k : k + 5]) for k in version_places(name, notice)}
+        known.append((name, notice, shingles(notice), version))
     for i, text, _ in rows:
-        for name, notice in notices:
-            asked = shingles(notice)
-            share = len(asked & shingles(text)) / len(asked) if asked else 0
-            if share >= 0.8:
+        there, matches = shingles(text), []
+        for name, notice, asked, version in known:
+            share = len(asked & there) / len(asked) if asked else 0
+            if share >= 0.8 and (not version or version & there):
+                matches.append((asked & there, share, name, notice))
+        for same, share, name, notice in matches:
+            if not any(same <= s and (len(s), o) > (len(same), share) for s, o, _, _ in matches):
                 found.add((i, name, notice, round(share, 9)))
     return found
 
@@ -51,6 +59,30 @@ def test_notices_match_all_comparisons(spark):
     assert len(got) == len(want) > 100
 
 
+def test_usual_wordings_and_versions(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+        "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+    texts = {
+        "This project is licensed under the MIT License": "MIT",
+        gnu.format("General Public License", "2"): "GPL-2.0-or-later",
+        gnu.format("General Public License", "3"): "GPL-3.0-or-later",
+        gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("Affero General Public License", "3"): "AGPL-3.0-or-later",
+        isc: "ISC",
+        "Text is available under CC BY-SA 4.0 unless noted": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License": "CC-BY-3.0",
+        "The code is released under the terms of the GPLv3 by its authors": "GPL-3.0",
+        "Licensed under the Apache License, Version 2.0 (the License)": "Apache-2.0",
+    }
+    table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    got = {(r.doc_id, r.license) for r in license_notices(table).collect()}
+    assert got == set(enumerate(texts.values()))
+
+
 def test_odd_notices_and_an_empty_table(spark):
     table = spark.createDataFrame([(None, "one two three four five six", None)] * 2, SCHEMA)
     notices = [("A", "one two"), ("B", ""), ("C", "two three four five six")]
