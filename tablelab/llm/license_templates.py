@@ -23,6 +23,9 @@ _VERSIONED = [
     ("CDDL", ["Common Development and Distribution License", "CDDL"], ["1.0", "1.1"]),
     ("Artistic", ["Artistic License"], ["1.0", "2.0"]),
     ("BSL", ["Boost Software License"], ["1.0"]),
+    ("ODbL", ["Open Database License", "ODbL"], ["1.0"]),
+    ("AFL", ["Academic Free License"], ["2.1", "3.0"]),
+    ("PSF", ["PYTHON SOFTWARE FOUNDATION LICENSE", "PSF License"], ["2.0"]),
     ("OFL", ["SIL Open Font License"], ["1.1"]),
     ("CC0", ["CC0", "Creative Commons Zero"], ["1.0"]),
     *[
@@ -37,6 +40,8 @@ _VERSIONED = [
         ]
     ],
 ]
+#: Licenses that are often given with all their later versions.
+_OR_LATER = {"GPL", "LGPL", "AGPL", "GFDL"}
 _UNVERSIONED = [
     ("MIT", ["MIT License", "MIT/X11 License", "Expat License"]),
     ("ISC", ["ISC License"]),
@@ -45,6 +50,9 @@ _UNVERSIONED = [
     ("BSD-3-Clause", ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "BSD-3-Clause"]),
     ("Zlib", ["zlib License", "zlib/libpng License"]),
     ("Unlicense", ["Unlicense License"]),
+    ("MS-PL", ["Microsoft Public License"]),
+    ("PostgreSQL", ["PostgreSQL License"]),
+    ("WTFPL", ["Do What The Fuck You Want To Public License"]),
 ]
 
 _GNU = (
@@ -68,8 +76,7 @@ _TEXTS = [
     ),
     (
         "0BSD",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-        "fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\"",
+        "with or without fee is hereby granted. THE SOFTWARE IS PROVIDED",
     ),
     (
         "MIT",
@@ -99,16 +106,25 @@ _TEXTS = [
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
         "modify, publish, use, compile, sell, or distribute this software",
     ),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    (
+        "Artistic-1.0",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that "
+        "the Copyright Holder maintains some semblance of artistic control over the development of the package",
+    ),
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
 ]
 
 
-def _short_forms(license: str, name: str) -> list[tuple[str, str]]:
+def _short_forms(license: str, name: str, after: str = "") -> list[tuple[str, str]]:
     """The name alone if it is long enough to be looked up, or else after usual words."""
-    if len(re.findall(r"\w+", name.replace("_", " "))) >= _WORDS:
-        return [(license, name)]
-    forms = [f"{before} {the}{name}" for before in _BEFORE for the in ("", "the ")]
-    return [(license, form) for form in forms if len(re.findall(r"\w+", form)) >= _WORDS]
+
+    def is_long(form: str) -> bool:
+        return len(re.findall(r"[a-z0-9]+", form.lower())) >= _WORDS
+
+    forms = [name] if is_long(name) else [f"{before} {the}{name}" for before in _BEFORE for the in ("", "the ")]
+    return [(license, form + after) for form in dict.fromkeys([*forms, name]) if is_long(form + after)]
 
 
 def templates() -> list[tuple[str, str]]:
@@ -130,7 +146,11 @@ def templates() -> list[tuple[str, str]]:
                 numbers = [version, version[:-2]] if version.endswith(".0") else [version]
                 for number in numbers:
                     for mark in (" ", " version ", " v", " v. ") + (("v",) if name.isupper() else ()):
-                        found += _short_forms(f"{license}-{version}", f"{name}{mark}{number}")
+                        form = f"{name}{mark}{number}"
+                        found += _short_forms(f"{license}-{version}", form)
+                        if license in _OR_LATER:
+                            for later in (" or later", " or any later version"):
+                                found += _short_forms(f"{license}-{version}-or-later", form, later)
     for license, names in _UNVERSIONED:
         for name in names:
             found += _short_forms(license, name)

@@ -114,27 +114,32 @@ def _band_keys(shingles: Column, size: int, step: int, bands: int) -> Column:
     )
 
 
-def version_places(license: str, notice: str) -> list[int]:
-    """The numbers of the shingles of ``notice`` that hold the version in the license's name."""
+def needed_places(license: str, notice: str) -> list[list[int]]:
+    """Groups of numbers of shingles of ``notice``; without one of each group it does not match.
+
+    One group holds the version in the license's name. Another holds the name in the header of
+    a GNU license, since texts of one GNU license mention others.
+    """
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", notice.lower())
+    starts, groups = range(len(words) - SHINGLE + 1), []
     version = re.search(r"-(\d+)\.(\d+)", license)
-    if not version:
-        return []
-    major, minor = version.groups()
+    major, minor = version.groups() if version else ("", "")
     for wanted in ([major, minor], [f"v{major}", minor], [major], [f"v{major}"]):
-        size, last = len(wanted), len(words) - SHINGLE
-        at = [i for i in range(len(words)) if words[i : i + size] == wanted]
+        size = len(wanted)
+        at = [i for i in range(len(words)) if version and words[i : i + size] == wanted]
         if at:
-            return sorted({k for i in at for k in range(max(0, i + size - SHINGLE), min(i, last) + 1)})
-    return []
+            groups.append([k for k in starts if any(k <= i and i + size <= k + SHINGLE for i in at)])
+            break
+    groups.append([k for k in starts if words[k + 1 : k + SHINGLE] == "general public license as".split()])
+    return [group for group in groups if group]
 
 
 def _prepared(spark: SparkSession, notices: list[tuple[str, str]]) -> list[dict]:
     """The notices with their shingles and band keys; those without a shingle are left out."""
     rows = [
-        {"license": name, "notice": text, "places": version_places(name, text)} for name, text in notices
+        {"license": name, "notice": text, "places": needed_places(name, text)} for name, text in notices
     ]
-    kind = "array<struct<license:string,notice:string,places:array<int>>>"
+    kind = "array<struct<license:string,notice:string,places:array<array<int>>>>"
     table = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
     table = table.withColumn("shingles", _shingles(F.col("notice")))
     (short, _, short_bands), (long, _, long_bands) = SHORT, LONG
@@ -146,7 +151,7 @@ def _prepared(spark: SparkSession, notices: list[tuple[str, str]]) -> list[dict]
         "notice",
         F.array_distinct("shingles").alias("shingles"),
         F.array_distinct(keys).alias("keys"),
-        F.transform("places", lambda i: F.get("shingles", i)).alias("version"),
+        F.transform("places", lambda g: F.transform(g, lambda i: F.get("shingles", i))).alias("needed"),
     )
     return [r.asDict() for r in found.collect()]
 
@@ -160,27 +165,28 @@ def license_notices(
     """The notices that each document contains: one row per document and notice.
 
     ``notices`` are (license, wording) pairs. A notice is left out if all words that it matches
-    also belong to a match with more words, or with as many and a higher similarity. Returns ``id_col``, ``license``, ``notice`` and
-    ``similarity``, the share of the notice's shingles in the document, 0.8 or more. A wording
-    of fewer than five words matches nothing, as do null and shorter texts. A repeated row
-    repeats its result, an empty table gives an empty one, and other columns are ignored.
+    also belong to a match with more words, or with as many and a higher similarity. Returns
+    ``id_col``, ``license``, ``notice`` and ``similarity``, the share of the notice's shingles
+    in the document, 0.8 or more. A wording of fewer than five words matches nothing, as do
+    null and shorter texts. A repeated row repeats its result, an empty table gives an empty
+    one, and other columns are ignored.
     """
     prepared = _prepared(documents.sparkSession, notices)
     low = (1 << _FILTER_BITS) - 1
     marked = [0] * (1 << (_FILTER_BITS - 6))
-    for key in {key for notice in prepared for key in notice["keys"]}:
+    for key in {key for notice in prepared for key in notice["keys"] + notice["shingles"]}:
         marked[(key & low) >> 6] |= 1 << (key & 63)
     buckets = [set() for _ in range(1 << _BUCKET_BITS)]
     for number, notice in enumerate(prepared):
         for key in notice.pop("keys"):
             buckets[key & ((1 << _BUCKET_BITS) - 1)].add(number)
-    # Constants of the plan: a bit map of all band keys, the numbers of the notices by the low
-    # bits of their keys, and the notices.
+    # Constants of the plan: a bit map of all band keys and shingles, the numbers of the notices
+    # by the low bits of their keys, and the notices.
     numbers = F.from_json(F.lit(json.dumps([sorted(b) for b in buckets])), "array<array<int>>")
     bits = F.from_json(F.lit(json.dumps([b - (b >> 63 << 64) for b in marked])), "array<bigint>")
     known = F.from_json(
         F.lit(json.dumps(prepared)),
-        "array<struct<license:string,notice:string,shingles:array<bigint>,version:array<bigint>>>",
+        "array<struct<license:string,notice:string,shingles:array<bigint>,needed:array<array<bigint>>>>",
     )
 
     def is_marked(key: Column) -> Column:
@@ -188,25 +194,26 @@ def license_notices(
         shift = key.bitwiseAND(F.lit(63)).cast("int")
         return F.call_function("getbit", F.element_at(bits, place), shift) == 1
 
-    def matches(shingles: Column) -> Column:
-        def match(notice: Column) -> Column:
-            there = F.array_intersect(notice["shingles"], shingles)
+    def match(notice: Column, shingles: Column) -> Column:
+        def matched(there: Column) -> Column:
+            similarity = F.size(there) / F.size(notice["shingles"])
             return F.struct(
                 notice["license"].alias("license"),
                 notice["notice"].alias("notice"),
-                (F.size(there) / F.size(notice["shingles"])).alias("similarity"),
+                similarity.alias("similarity"),
                 there.alias("there"),
-                ((F.size(notice["version"]) == 0) | F.arrays_overlap(notice["version"], there)).alias("versioned"),
+                F.struct(F.size(there), similarity).alias("rank"),
+                F.forall(notice["needed"], lambda group: F.arrays_overlap(group, there)).alias("complete"),
             )
 
+        return _let(F.array_intersect(notice["shingles"], shingles), matched)
+
+    def matches(shingles: Column) -> Column:
         def best(found: Column) -> Column:
             def beaten(one: Column) -> Column:
-                def rank(m: Column) -> Column:
-                    return F.struct(F.size(m["there"]), m["similarity"])
-
                 return F.exists(
                     found,
-                    lambda o: (rank(o) > rank(one)) & (F.size(F.array_except(one["there"], o["there"])) == 0),
+                    lambda o: (o["rank"] > one["rank"]) & (F.size(F.array_except(one["there"], o["there"])) == 0),
                 )
 
             return F.transform(
@@ -217,9 +224,15 @@ def license_notices(
         def matched(keys: Column) -> Column:
             bucket = F.lit((1 << _BUCKET_BITS) - 1)
             near = F.flatten(F.transform(keys, lambda k: F.get(numbers, k.bitwiseAND(bucket).cast("int"))))
+
+            def compared(here: Column) -> Column:
+                return F.transform(
+                    F.array_distinct(near), lambda i: _let(F.get(known, i), lambda notice: match(notice, here))
+                )
+
             return F.filter(
-                F.transform(F.array_distinct(near), lambda i: _let(F.get(known, i), match)),
-                lambda m: (m["similarity"] >= SIMILARITY) & m["versioned"],
+                _let(F.filter(shingles, is_marked), compared),
+                lambda m: (m["similarity"] >= SIMILARITY) & m["complete"],
             )
 
         keys = F.concat(*[F.filter(_band_keys(shingles, *kind), is_marked) for kind in (SHORT, LONG)])

@@ -3,7 +3,7 @@
 import random
 import re
 
-from tablelab.llm.licenses import NOTICES, license_notices, version_places
+from tablelab.llm.licenses import NOTICES, license_notices, needed_places
 
 SCHEMA = "doc_id long, text string, keys string"
 
@@ -18,13 +18,13 @@ def brute(rows, notices):
     known = []
     for name, notice in notices:
         words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", notice.lower())
-        version = {tuple(words[k : k + 5]) for k in version_places(name, notice)}
-        known.append((name, notice, shingles(notice), version))
+        needed = [{tuple(words[k : k + 5]) for k in group} for group in needed_places(name, notice)]
+        known.append((name, notice, shingles(notice), needed))
     for i, text, _ in rows:
         there, matches = shingles(text), []
-        for name, notice, asked, version in known:
+        for name, notice, asked, needed in known:
             share = len(asked & there) / len(asked) if asked else 0
-            if share >= 0.8 and (not version or version & there):
+            if share >= 0.8 and all(group & there for group in needed):
                 matches.append((asked & there, share, name, notice))
         for same, share, name, notice in matches:
             if not any(same <= s and (len(s), o) > (len(same), share) for s, o, _, _ in matches):
@@ -77,6 +77,10 @@ def test_usual_wordings_and_versions(spark):
         "This work is licensed under a Creative Commons Attribution 3.0 Unported License": "CC-BY-3.0",
         "The code is released under the terms of the GPLv3 by its authors": "GPL-3.0",
         "Licensed under the Apache License, Version 2.0 (the License)": "Apache-2.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        isc + " THE SOFTWARE IS PROVIDED AS IS": "ISC",
+        # The text of one GNU license mentions another.
+        gnu.format("General Public License", "3") + " See the GNU Affero General Public License.": "GPL-3.0-or-later",
     }
     table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
     got = {(r.doc_id, r.license) for r in license_notices(table).collect()}
