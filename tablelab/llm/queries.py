@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tablelab.llm.centroids import centroid_clusters
 from tablelab.llm.decontaminate import benchmark_leaks
 from tablelab.llm.language import LanguageModel, fit_language_model, identify_languages
 from tablelab.llm.licenses import license_notices
@@ -134,3 +135,18 @@ def token_file_round_trip(
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in all documents."""
     return license_notices(load(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds, on components in steps of 1/1024."""
+    finite = ~F.exists("embedding", lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
+    table = load(spark, data_dir, "embeddings").where(F.coalesce(finite, F.lit(True)))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors, clusters = centroid_clusters(
+        table.select("vec_id", steps.alias("embedding")), dims=64, clusters=8, rounds=10, seed=3
+    )
+    written = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    digests = clusters.withColumn("centroid_sha256", F.sha2(written, 256)).drop("centroid")
+    return vectors.join(F.broadcast(digests), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
