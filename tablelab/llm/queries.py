@@ -16,6 +16,7 @@ from tablelab.llm.decontaminate import benchmark_leaks
 from tablelab.llm.language import LanguageModel, fit_language_model, identify_languages
 from tablelab.llm.licenses import license_notices
 from tablelab.llm.passages import remove_repeated_passages
+from tablelab.llm.phrases import collocations
 from tablelab.llm.pieces import decode_pieces, encode_pieces
 from tablelab.llm.recipes import exact_groups
 from tablelab.llm.shards import shuffle_into_shards
@@ -150,3 +151,8 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.join(F.broadcast(digests), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language among all documents."""
+    return collocations(load(spark, data_dir, "documents"))
