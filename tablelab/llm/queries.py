@@ -21,6 +21,7 @@ from tablelab.llm.pieces import decode_pieces, encode_pieces
 from tablelab.llm.recipes import exact_groups
 from tablelab.llm.shards import shuffle_into_shards
 from tablelab.llm.simhash import simhash_groups
+from tablelab.llm.site_style import main_texts
 from tablelab.llm.token_files import read_token_files, write_token_files
 from tablelab.llm.url_rules import judge_urls
 from tablelab.session import run_dir
@@ -156,3 +157,10 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language among all documents."""
     return collocations(load(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    return main_texts(load(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("bigint")
+    )
