@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
@@ -29,18 +30,20 @@ from tablelab.llm.words import text_slices
 from tablelab.operators.skew import join_groups
 
 #: Words that a task gathers before it builds an automaton.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: N-grams of all automata that are united in one range, on average.
-RANGE_SIZE = 4_000_000
-#: One n-gram in so many helps to choose where ranges begin.
-PROBE_STEP = 16_384
+RANGE_SIZE = 1_500_000
+#: Where ranges begin is chosen from texts of so many bytes, or this share of all if that is more,
+#: and from one in so many of their n-grams.
+SAMPLE_BYTES, SAMPLE_SHARE = 16 << 20, 0.001
+PROBE_STEP = 1024
 #: The group of texts whose group is null.
 NO_GROUP = "und"
 #: Bytes that end a word, and those that end a piece as well.
 _BLANKS, _STOPS = b" \t", b".,;:!?\n\v\f\r"
-_AUTOMATON = "words array<binary>, shared binary, labels binary, weights binary"
-_COLUMNS = ["words", "shared", "labels", "weights"]
-_COLUMN_TYPES = [pa.list_(pa.binary()), pa.binary(), pa.binary(), pa.binary()]
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(_BLANKS)], _KINDS[list(_STOPS)] = 1, 2
+_COLUMNS = ["words", "shared", "labels", "repeated", "weights"]
 
 
 def piece_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -49,8 +52,8 @@ def piece_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    stops = np.isin(data, np.frombuffer(_STOPS, np.uint8))
-    inside = ~stops & ~np.isin(data, np.frombuffer(_BLANKS, np.uint8))
+    kinds = _KINDS[data]
+    inside = kinds == 0
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     begins = offsets[:-1][offsets[:-1] < len(data)]
@@ -62,123 +65,141 @@ def piece_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(data[inside])]
     )
     text = np.searchsorted(offsets, at, side="right") - 1
-    return words, text, np.cumsum(stops, dtype=np.int64)[at] + text
+    return words, text, np.cumsum(kinds == 2, dtype=np.int32)[at] + text
 
 
 def _ranked(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct ``words`` in byte order, and for each word its position there, from 1."""
     encoded = words.dictionary_encode()
     order = pc.array_sort_indices(encoded.dictionary)
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), np.int32)
     rank[order.to_numpy()] = np.arange(1, len(order) + 1)
     return encoded.dictionary.take(order), rank[encoded.indices.to_numpy(zero_copy_only=False)]
 
 
+def _dense(keys: np.ndarray) -> np.ndarray:
+    """The position of each key among the distinct keys."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+    return ranks
+
+
 def add_up(grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of ``grams`` in order, and the sum of weights of each.
 
     A row has word numbers from 1 and ends with zeros if it is short.
     """
-    order = np.lexsort(grams.T[::-1])
-    grams = grams[order]
-    starts = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]).any(axis=1)))
-    return grams[starts], np.add.reduceat(weights[order], starts)
+    keys, width = np.zeros(len(grams), np.int64), int(grams.max(initial=0)).bit_length()
+    used = 0
+    for column in grams.T:
+        if used + width > 63:
+            keys = _dense(keys)
+            used = len(keys).bit_length()
+        keys = keys << width | column
+        used += width
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return grams[order[starts]], np.add.reduceat(weights[order], starts)
 
 
 def build_automaton(words: pa.Array, grams: np.ndarray, weights: np.ndarray) -> list:
     """The automaton of sorted ``grams``, as the values of its columns.
 
     Each n-gram shares some leading words with the one before and adds an arc for every other.
+    Weights are listed for the n-grams that occur more than once.
     """
-    used = np.unique(grams[grams > 0])
-    grams = np.where(grams > 0, np.searchsorted(used, grams) + 1, 0)
     same = np.logical_and.accumulate(grams[1:] == grams[:-1], axis=1).sum(axis=1)
     shared = np.append(0, same).astype(np.uint8)
-    new = np.arange(grams.shape[1]) >= shared[:, None]
+    labels = grams[np.arange(grams.shape[1]) >= shared[:, None]]
+    used = np.zeros(len(words) + 1, bool)
+    used[labels] = True
+    used[0] = False
+    repeated = np.flatnonzero(weights > 1)
     return [
-        words.take(pa.array(used - 1)).to_pylist(),
+        b"\n".join(words.filter(pa.array(used[1:])).to_pylist()),
         shared.tobytes(),
-        grams[new].astype("<u4").tobytes(),
-        weights.astype("<i8").tobytes(),
+        (np.cumsum(used, dtype=np.uint32) * used)[labels].tobytes(),
+        repeated.astype(np.uint32).tobytes(),
+        weights[repeated].tobytes(),
     ]
 
 
 def read_automaton(row: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams and weights of an automaton."""
     shared = np.frombuffer(row["shared"], np.uint8)
-    labels = np.frombuffer(row["labels"], "<u4")
-    new = np.arange(length) >= shared[:, None]
-    place = np.cumsum(new).reshape(new.shape) - 1
-    # A shared word is that of the last n-gram which brought a word of its own there.
-    last = np.maximum.accumulate(np.where(new, np.arange(len(shared))[:, None], 0), axis=0)
-    grams = labels[np.take_along_axis(place, last, axis=0)].astype(np.int64)
-    return grams, np.frombuffer(row["weights"], "<i8")
-
-
-def _path(words: list[bytes], gram: np.ndarray) -> tuple[bytes, ...]:
-    return tuple(words[i - 1] for i in gram.tolist() if i)
-
-
-def _row(group: str, words: pa.Array, grams: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-    """The automaton of a group's ``grams``, and a few of them at even distances."""
-    columns = build_automaton(words, grams, weights)
-    phase = zlib.crc32(columns[1] + columns[2]) % PROBE_STEP
-    some = grams[phase::PROBE_STEP]
-    probes = [[words[i - 1].as_py() for i in gram.tolist() if i] for gram in some]
-    types = [pa.string(), pa.int64(), pa.list_(pa.list_(pa.string())), *_COLUMN_TYPES]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([v], t) for v, t in zip([group, len(grams), probes, *columns], types)],
-        ["group", "n", "probes", *_COLUMNS],
-    )
-
-
-def _automata(texts: DataFrame, length: int) -> DataFrame:
-    """The automata of all tasks, one per group and block of words, with some of their n-grams."""
-
-    def build(parts: list) -> Iterator[pa.RecordBatch]:
-        names = pa.concat_arrays([p[0] for p in parts])
-        groups, group = _ranked(names)
-        words, rank = _ranked(pa.concat_arrays([p[1] for p in parts]))
-        piece = np.concatenate([p[2] for p in parts])
+    labels = np.frombuffer(row["labels"], np.uint32)
+    grams = np.empty((len(shared), length), np.int32)
+    firsts = np.cumsum(length - shared.astype(np.int64)) - length
+    for k in range(length):
+        # A shared word is that of the last n-gram which brought a word of its own there.
+        own = np.maximum.accumulate(np.where(shared <= k, np.arange(len(shared)), 0))
+        grams[:, k] = labels[firsts[own] + k]
+    weights = np.ones(len(shared), np.int64)
+    weights[np.frombuffer(row["repeated"], np.uint32)] = np.frombuffer(row["weights"], np.int64)
+    return grams, weights
+
+
+def _sorted_grams(
+    batches: Iterator[pa.RecordBatch], length: int
+) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+    """For each block of words and group: the group, all words, its sorted n-grams and their counts."""
+
+    def blocks(parts: list) -> Iterator[tuple[str, pa.Array, np.ndarray, np.ndarray]]:
+        names, words, pieces = zip(*parts)
+        groups, group = _ranked(pa.concat_arrays(names))
+        words, rank = _ranked(pa.concat_arrays(words))
+        piece = np.concatenate(pieces)
         for start in range(0, len(rank), BLOCK_WORDS):
             here = slice(start, start + BLOCK_WORDS)
-            grams = np.zeros((len(rank[here]), length), np.int64)
+            grams = np.zeros((len(rank[here]), length), np.int32)
             for k in range(length):
                 ahead = slice(start + k, start + k + BLOCK_WORDS)
                 same = piece[ahead] == piece[here][: len(piece[ahead])]
                 grams[: len(same), k] = np.where(same, rank[ahead], 0)
             for g in np.unique(group[here]):
                 mine = grams[group[here] == g]
-                mine, weights = add_up(mine, np.ones(len(mine), np.int64))
-                yield _row(groups[g - 1].as_py().decode(), words, mine, weights)
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size, pieces = [], 0, 0
-        for part in text_slices(batches, "text"):
-            words, text, piece = piece_words(part["text"])
-            if not len(words):
-                continue
-            names = part["group"].cast(pa.binary()).take(pa.array(text))
-            parts.append((names, words, piece + pieces))
-            pieces = parts[-1][2][-1] + 1
-            size += len(words)
-            if size >= BLOCK_WORDS:
-                yield from build(parts)
-                parts, size = [], 0
-        if parts:
-            yield from build(parts)
-
-    return texts.mapInArrow(
-        gather, f"group string, n bigint, probes array<array<string>>, {_AUTOMATON}"
-    )
-
+                yield (groups[g - 1].as_py().decode(), words, *add_up(mine, np.ones(len(mine), np.int64)))
+
+    parts, size, pieces = [], 0, 0
+    for part in text_slices(batches, "text"):
+        words, text, piece = piece_words(part["text"])
+        if not len(words):
+            continue
+        parts.append((part["group"].cast(pa.binary()).take(pa.array(text)), words, piece + pieces))
+        pieces = parts[-1][2][-1] + 1
+        size += len(words)
+        if size >= BLOCK_WORDS:
+            yield from blocks(parts)
+            parts, size = [], 0
+    if parts:
+        yield from blocks(parts)
+
+
+def _range_starts(texts: DataFrame, length: int) -> list[tuple]:
+    """Where ranges begin, each as its group and words, so that they have about equally many n-grams.
+
+    They are chosen from a sample of the texts. A poor choice makes ranges uneven, not wrong.
+    """
 
-def _range_starts(automata: DataFrame) -> list[tuple]:
-    """Where ranges begin, each as its group and words, so that they have about equally many n-grams."""
-    ranges = -(-(automata.agg(F.sum("n")).first()[0] or 0) // RANGE_SIZE)
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, words, grams, _ in _sorted_grams(batches, length):
+            some = grams[zlib.crc32(grams[-1].tobytes()) % PROBE_STEP :: PROBE_STEP]
+            paths = [[words[i - 1].as_py() for i in gram.tolist() if i] for gram in some]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([group] * len(paths), pa.string()), pa.array(paths, pa.list_(pa.string()))],
+                ["group", "path"],
+            )
+
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    share = max(SAMPLE_BYTES / max(size, 1), SAMPLE_SHARE)
+    sample = texts.sample(share, seed=1) if share < 1 else texts
+    probes = stored(sample.mapInArrow(probe, "group string, path array<string>"))
+    ranges = math.ceil(probes.count() * PROBE_STEP / min(share, 1) / RANGE_SIZE)
     if ranges < 2:
         return []
-    probes = automata.select("group", F.explode("probes").alias("path"))
     starts = (
         probes.repartitionByRange(ranges, "group", "path")
         .groupBy(F.spark_partition_id())
@@ -189,35 +210,28 @@ def _range_starts(automata: DataFrame) -> list[tuple]:
     return sorted((r[0].encode(), *(w.encode() for w in r[1])) for r in starts)[1:]
 
 
-def _cut(automata: DataFrame, starts: list[tuple], length: int) -> DataFrame:
-    """The automata cut into the ranges that begin at ``starts``."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                grams, weights = read_automaton(row, length)
-                group, words = row["group"].encode(), row["words"]
-
-                def path(at: int) -> tuple:
-                    return (group, *_path(words, grams[at]))
-
-                first = bisect_right(starts, path(0))
-                inner = starts[first : bisect_right(starts, path(len(grams) - 1))]
-                cuts = [bisect_left(range(len(grams)), start, key=path) for start in inner]
-                local = pa.array(words, pa.binary())
-                for k, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(grams)]), first):
-                    if a == b:
-                        continue
-                    values = [k, row["group"], *build_automaton(local, grams[a:b], weights[a:b])]
-                    types = [pa.int32(), pa.string(), *_COLUMN_TYPES]
+def _automata(texts: DataFrame, length: int, starts: list[tuple]) -> DataFrame:
+    """The automata of all tasks, cut into the ranges that begin at ``starts``."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, words, grams, weights in _sorted_grams(batches, length):
+
+            def path(at: int) -> tuple:
+                return (group.encode(), *(words[i - 1].as_py() for i in grams[at].tolist() if i))
+
+            first = bisect_right(starts, path(0))
+            inner = starts[first : bisect_right(starts, path(len(grams) - 1))]
+            cuts = [bisect_left(range(len(grams)), start, key=path) for start in inner]
+            for k, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(grams)]), first):
+                if a < b:
+                    values = [k, group, *build_automaton(words, grams[a:b], weights[a:b])]
+                    types = [pa.int32(), pa.string(), *[pa.binary()] * len(_COLUMNS)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([v], t) for v, t in zip(values, types)], ["range", "group", *_COLUMNS]
                     )
 
-    return automata.select("group", *_COLUMNS).mapInArrow(
-        cut, f"range int, group string, {_AUTOMATON}"
-    )
+    columns = ", ".join(f"{c} binary" for c in _COLUMNS)
+    return texts.mapInArrow(build, f"range int, group string, {columns}")
 
 
 def frequent_phrases(texts: DataFrame, length: int, min_count: int) -> DataFrame:
@@ -231,17 +245,16 @@ def frequent_phrases(texts: DataFrame, length: int, min_count: int) -> DataFrame
     def unite(table: pa.Table) -> pa.Table:
         found = []
         for group in pc.unique(table["group"]).to_pylist():
-            parts, words, before = [], [], 0
-            for batch in table.filter(pc.equal(table["group"], group)).to_batches():
-                for i in range(batch.num_rows):
-                    row = batch.slice(i, 1)
-                    grams, weights = read_automaton(row.select(_COLUMNS[1:]).to_pylist()[0], length)
-                    parts.append((grams + before * (grams > 0), weights))
-                    words.append(row["words"].flatten())
-                    before += len(words[-1])
-            words, rank = _ranked(pa.concat_arrays(words))
-            grams = np.append(0, rank)[np.concatenate([g for g, _ in parts])]
-            grams, weights = add_up(grams, np.concatenate([w for _, w in parts]))
+            rows = table.filter(pc.equal(table["group"], group)).select(_COLUMNS).to_pylist()
+            lists = [pa.array(row.pop("words").split(b"\n"), pa.binary()) for row in rows]
+            words, ranks = _ranked(pa.concat_arrays(lists))
+            ends = np.cumsum([len(row["shared"]) for row in rows])
+            grams, weights = np.empty((ends[-1], length), np.int32), np.empty(ends[-1], np.int64)
+            for row, known, end in zip(rows, lists, ends):
+                rank, ranks = np.append(np.int32(0), ranks[: len(known)]), ranks[len(known) :]
+                mine, times = read_automaton(row, length)
+                grams[end - len(mine) : end], weights[end - len(mine) : end] = rank[mine], times
+            grams, weights = add_up(grams, weights)
             words = words.to_pylist()
             found.append((group, "", 0, int(weights.sum())))
             differs = np.logical_or.accumulate(grams[1:] != grams[:-1], axis=1)
@@ -252,16 +265,18 @@ def frequent_phrases(texts: DataFrame, length: int, min_count: int) -> DataFrame
                 keep[[0, -1]] = True
                 keep &= grams[starts, size - 1] > 0
                 for gram, n in zip(grams[starts[keep], :size], counts[keep].tolist()):
-                    found.append((group, b" ".join(_path(words, gram)).decode(), size, n))
+                    phrase = b" ".join(words[i - 1] for i in gram.tolist())
+                    found.append((group, phrase.decode(), size, n))
         types = [pa.string(), pa.string(), pa.int32(), pa.int64()]
         return pa.table(
             [pa.array(c, t) for c, t in zip(zip(*found), types)],
             names=["group", "phrase", "size", "n"],
         )
 
-    automata = stored(_automata(texts, length))
-    ranges = _cut(automata, _range_starts(automata), length)
-    counted = ranges.groupBy("range").applyInArrow(unite, "group string, phrase string, size int, n bigint")
+    automata = _automata(texts, length, _range_starts(texts, length))
+    counted = automata.groupBy("range").applyInArrow(
+        unite, "group string, phrase string, size int, n bigint"
+    )
     return (
         counted.groupBy("group", "phrase", "size")
         .agg(F.sum("n").alias("n"))

@@ -87,7 +87,7 @@ def test_automaton_gives_back_its_grams():
     row = dict(zip(phrases._COLUMNS, build_automaton(words, distinct[20:], weights[20:])))
     again, kept = read_automaton(row, 3)
     assert (kept == weights[20:]).all()
-    names = [*row["words"]]
+    names = row["words"].split(b"\n")
     assert [[names[i - 1] for i in g if i] for g in again] == [
         [words[int(i) - 1].as_py() for i in g if i] for g in distinct[20:]
     ]
