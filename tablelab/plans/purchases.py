@@ -9,33 +9,37 @@ keeps them with a reason, and the jobs write them to a quarantine folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.fields import DECIMAL_PATTERN, count_fields, field, split_fields, trim_ws
+from tablelab.functions.fields import count_fields, field, is_decimal, parse_decimal, split_fields
 from tablelab.operators.summaries import purchase_summary, top_values
-from tablelab.session import run_dir
+from tablelab.session import checkpointed, run_dir
 from tablelab.sources.tables import load
 
 INVALID_TOO_FEW = "fewer than three fields"
 INVALID_PRICE = "price is not a decimal number"
 
 
+def rejection(line: str = "line") -> Column:
+    """Why a raw line is not a purchase; null if it is one."""
+    enough = F.coalesce(count_fields(line, ",") >= 3, F.lit(False))
+    return F.when(~enough, F.lit(INVALID_TOO_FEW)).when(
+        ~is_decimal(field(split_fields(line, ","), 2)), F.lit(INVALID_PRICE)
+    )
+
+
 def parse_purchases(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``user``, ``product``, ``price``, ``valid`` and ``reason`` to raw lines."""
     fields = split_fields(line, ",")
-    price_text = trim_ws(field(fields, 2))
-    enough = count_fields(line, ",") >= 3
-    numeric = F.coalesce(price_text.rlike(DECIMAL_PATTERN), F.lit(False))
+    reason = rejection(line)
     return lines.select(
         "*",
         field(fields, 0).alias("user"),
         field(fields, 1).alias("product"),
-        F.when(enough & numeric, price_text.try_cast("double")).alias("price"),
-        (enough & numeric).alias("valid"),
-        F.when(~enough, F.lit(INVALID_TOO_FEW))
-        .when(~numeric, F.lit(INVALID_PRICE))
-        .alias("reason"),
+        F.when(reason.isNull(), parse_decimal(field(fields, 2))).alias("price"),
+        reason.isNull().alias("valid"),
+        reason.alias("reason"),
     )
 
 
@@ -103,6 +107,55 @@ def purchase_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_purchases(parse_purchases(load(spark, data_dir, "purchase_log")))
 
 
+def purchase_product_rules(
+    spark: SparkSession, data_dir: str, min_percent: int = 1
+) -> DataFrame:
+    """Products bought by the same users, with support, confidence and lift in both directions.
+
+    Two products form a pair if at least ``min_percent`` percent of all users bought both.
+    Products that fewer users bought can't be in one and go before users' products are paired.
+    What is left per user is at most 100 / ``min_percent`` times the products that users buy on
+    average, so that a user who buys everything costs no more pairs than that allows.
+    """
+    valid = valid_purchases(parse_purchases(load(spark, data_dir, "purchase_log")))
+    bought = checkpointed(valid.select("user", "product").distinct())
+    users = bought.select(F.count_distinct("user").alias("n"))
+    often = F.col("users") * 100 >= F.col("n") * min_percent
+    products = checkpointed(
+        bought.groupBy("product").agg(F.count(F.lit(1)).alias("users")).crossJoin(users).where(often)
+    )
+    baskets = (
+        bought.join(products.select("product"), "product")
+        .groupBy("user")
+        .agg(F.array_sort(F.collect_list("product")).alias("basket"))
+    )
+    first = baskets.select("basket", F.posexplode("basket").alias("at", "a"))
+    pairs = (
+        first.select("a", F.explode(F.expr("slice(basket, at + 2, size(basket))")).alias("b"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("users_both"))
+    )
+    rules = pairs.select(
+        F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p"),
+        "users_both",
+    ).select(F.col("p.a").alias("product"), F.col("p.b").alias("other_product"), "users_both")
+    other = products.select(F.col("product").alias("other_product"), F.col("users").alias("other_users"))
+    both = F.col("users_both")
+    return (
+        rules.join(products, "product")
+        .join(other, "other_product")
+        .where(both * 100 >= F.col("n") * min_percent)
+        .select(
+            "product",
+            "other_product",
+            "users_both",
+            (both / F.col("n")).alias("support"),
+            (both / F.col("users")).alias("confidence"),
+            (both / F.col("users") / (F.col("other_users") / F.col("n"))).alias("lift"),
+        )
+    )
+
+
 def approx_top_products(
     spark: SparkSession, data_dir: str, share: float = 0.01, slack: float = 0.001
 ) -> DataFrame:
@@ -185,3 +238,14 @@ SELECT "user", count(*)::BIGINT AS purchases, count(DISTINCT product)::BIGINT AS
        sum(price)::DOUBLE AS spent
 FROM v GROUP BY "user"
 """
+
+PURCHASE_PRODUCT_RULES_SQL = f"""
+WITH bought AS (SELECT DISTINCT "user", product FROM ({PURCHASE_RECORDS_SQL})),
+     n AS (SELECT count(DISTINCT "user") AS n FROM bought),
+     p AS (SELECT product, count(*) AS users FROM bought GROUP BY product),
+     both_ AS (SELECT a.product, b.product AS other_product, count(*) AS users_both
+               FROM bought a JOIN bought b ON a."user" = b."user" AND a.product <> b.product GROUP BY 1, 2)
+SELECT product, other_product, users_both::BIGINT AS users_both, users_both / n AS support,
+       users_both / p.users AS confidence, users_both / p.users / (q.users / n) AS lift
+FROM both_ JOIN p USING (product) JOIN p q ON q.product = other_product, n WHERE 100 * users_both >= n
+"""
