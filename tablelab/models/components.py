@@ -20,8 +20,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows folded into one partial Gram matrix before the partials are added.
-ROWS_PER_PARTIAL = 20_000
+# Rows folded into one partial Gram matrix before the partials are added. Folding so many rows
+# of 2,500 columns takes about as long as moving one partial matrix.
+ROWS_PER_PARTIAL = 2_000
 
 
 def _centered_gram(arrays: DataFrame, mean: np.ndarray, n: int) -> np.ndarray:

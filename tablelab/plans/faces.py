@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.models.components import principal_components
-
+from tablelab.operators.similar import nearest_others
 from tablelab.session import run_dir
 from tablelab.sources.tables import load
 
@@ -121,6 +121,35 @@ def face_projections(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(images, mean, pc)
 
 
+def face_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar other image of every usable image, and whether it shows the same person.
+
+    Images are compared by their scores on the ten components. Scores of equal images may
+    differ in the last digits, so distances below 0.001 count as 0.
+    """
+    scores = face_projections(spark, data_dir).groupBy("image_id").agg(
+        F.array_sort(F.collect_list(F.struct("component", F.round("score", 9).alias("score")))).alias("s")
+    )
+    near = nearest_others(
+        scores.select(F.col("image_id").alias("id"), F.col("s.score").alias("point")), equal_below=0.001
+    )
+    persons = load(spark, data_dir, "face_images").select("image_id", "person")
+    matched = persons.toDF("matched_image_id", "matched_person")
+    return (
+        near.toDF("image_id", "matched_image_id", "distance")
+        .join(persons, "image_id")
+        .join(matched, "matched_image_id", "left")
+        .select(
+            "image_id",
+            "person",
+            "matched_image_id",
+            "matched_person",
+            "distance",
+            (F.col("person") == F.col("matched_person")).alias("same_person"),
+        )
+    )
+
+
 # DuckDB statement for tests.
 FACE_MATRIX_CELLS_SQL = """
 SELECT image_id, (i - 1)::INTEGER AS pixel_index, pixels[i]::INTEGER AS value
