@@ -8,6 +8,9 @@ with exactly 15 fields are kept; ragged lines are dropped without notice, and
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.fields import INTEGER_PATTERN, count_fields, split_fields
 from tablelab.models.clustering import assign, fit_kmeans
+from tablelab.models.trees import fit_tree, score
 from tablelab.operators.dictionaries import encode_columns, sorted_dictionary
 from tablelab.operators.metrics import (
     CLASS_METRICS_SQL,
@@ -227,6 +231,56 @@ def census_tree_evaluation(
     return _evaluate(spark, scored, "census_tree", predictions_to)
 
 
+def census_tree_tuning(
+    spark: SparkSession, data_dir: str, folds: int = 5, predictions_to: str | None = None
+) -> DataFrame:
+    """Choose a tree's impurity measure and depth on the train file, then test the choice once.
+
+    Train records are dealt into folds by their content, so that repeated records can't be both
+    learned from and predicted. Every candidate predicts each fold after learning the others.
+    The best one, or of equally good ones the shallowest, learns all train records and scores
+    the test file. All predictions are written below ``predictions_to`` with their labels, and
+    the accuracies are computed from there.
+    """
+    predictions_to = predictions_to or run_dir(spark, "predictions", "census_tree_tuning")
+    vectors = census_feature_vectors(spark, data_dir)
+    fold = F.pmod(F.xxhash64("label", "features"), F.lit(folds)).cast("int")
+    data = checkpointed(
+        vectors.select("source_file", "label", array_to_vector("features").alias("features"), fold.alias("fold"))
+    )
+    train = data.where(F.col("source_file") == TRAIN_FILE)
+
+    def accuracy(scored: DataFrame, *path: str) -> float | None:
+        written = "/".join([predictions_to, *path])
+        scored.write.parquet(written)
+        return spark.read.parquet(written).agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0]
+
+    def left_out(impurity: str, depth: int, fold: int) -> DataFrame:
+        tree = fit_tree(train.where(F.col("fold") != fold), impurity=impurity, maxDepth=depth, maxBins=64)
+        return score(tree, train.where(F.col("fold") == fold))
+
+    def validate(candidate: tuple[int, str]) -> float | None:
+        depth, impurity = candidate
+        parts = [left_out(impurity, depth, fold) for fold in range(folds)]
+        return accuracy(reduce(DataFrame.union, parts), "validation", f"impurity={impurity}", f"max_depth={depth}")
+
+    candidates = [(depth, impurity) for depth in (2, 5, 10) for impurity in ("entropy", "gini")]
+    # Most of a fit is waiting for small jobs, so candidates are validated side by side.
+    with ThreadPool(len(candidates)) as pool:
+        found = pool.map(validate, candidates)
+    best = max(range(len(found)), key=lambda i: (found[i] or 0.0, -i))
+    depth, impurity = candidates[best]
+    tree = fit_tree(train, impurity=impurity, maxDepth=depth, maxBins=64)
+    tested = accuracy(score(tree, data.where(F.col("source_file") == TEST_FILE)), "test")
+    rows = [
+        (impurity, depth, found[i], i == best, tested if i == best else None)
+        for i, (depth, impurity) in enumerate(candidates)
+    ]
+    return spark.createDataFrame(
+        rows, "impurity string, max_depth int, validation_accuracy double, chosen boolean, test_accuracy double"
+    )
+
+
 def census_income_forest(
     spark: SparkSession, data_dir: str, predictions_to: str | None = None
 ) -> DataFrame:
