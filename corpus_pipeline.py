@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept.
 All but the last return the columns of ``documents``.
+
+A stage judges rows, not ids: it gives every row a key of its own and saves it, so null and
+repeated ids are no different from others. Of equal or similar documents, the one that stays
+is chosen by ``doc_id``, and by row where that is equal; a null comes before all ids.
 """
 
 from __future__ import annotations
@@ -17,28 +21,51 @@ from tablelab.llm.simhash import simhash_groups
 from tablelab.llm.stored import stored
 from tablelab.sources.tables import load
 
+#: Name of the row key within a stage.
+ROW = "__row"
+#: A language counts as known if it is more likely than all others together.
+MIN_SCORE = 0.5
+
+
+def _with_rows(docs: DataFrame) -> DataFrame:
+    return stored(docs.withColumn(ROW, F.struct("doc_id", F.monotonically_increasing_id().alias("row"))))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a known language, whatever it is; texts without letters go."""
-    said = identify_languages(docs, learned_language_model(docs))
-    return docs.join(said.where(F.col("lang_pred") == UNDETERMINED), "doc_id", "left_anti")
+    """Documents in one of the corpus's languages, whatever it is.
+
+    Texts without letters go, and those that the model can't assign to a language. A corpus
+    without any ``lang`` has nothing to learn from, so all its texts with letters stay.
+    """
+    model = learned_language_model(docs)
+    if not model.languages:
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    rows = _with_rows(docs)
+    said = identify_languages(rows, model, id_col=ROW)
+    return _without(rows, said.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < MIN_SCORE)))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return docs.join(exact_groups(docs).where("not kept"), "doc_id", "left_anti")
+    """One document of each group of equal texts: that with the largest id."""
+    rows = _with_rows(docs)
+    return _without(rows, exact_groups(rows, id_col=ROW).where("not kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id."""
-    groups = simhash_groups(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id <> component_id"), "doc_id", "left_anti")
+    rows = _with_rows(docs)
+    groups = simhash_groups(rows, shingle=3, max_bits=2, id_col=ROW)
+    return _without(rows, groups.where(F.col(ROW) != F.col("component_id")))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no benchmark question."""
-    leaks = benchmark_leaks(docs, load(spark, data_dir, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti")
+    rows = _with_rows(docs)
+    return _without(rows, benchmark_leaks(rows, load(spark, data_dir, "benchmark"), id_col=ROW))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,22 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tablelab.operators.skew import join_groups
 
-#: A chunk ends at the first space or line break after 1,024 characters, or at 8,192.
-CHUNK = r"(?s).{1024,8191}?[ \n]|.{1,8192}"
-#: Characters other than A to Z that change when a text is lower-cased.
-_OTHER_CAPITALS = r"[\p{IsUppercase}\p{Lt}&&[^A-Z]]"
+#: A chunk has 512 to 8,192 characters and ends after a word of 12 or more characters. Cuts
+#: depend on the words around them, so texts that differ at the start are soon cut alike.
+CHUNK = r"(?s).{512,8191}?\s(?<=\S{12}\s)|.{1,8192}"
 
 
 def lower_ascii(text: Column) -> Column:
     """``text`` with A to Z in lower case and every other character as it is.
 
-    ``lower`` is several times faster than ``translate`` and gives the same result for texts
-    without other capitals.
+    ``lower`` is several times faster than ``translate`` and gives the same result for texts of
+    ASCII characters only.
     """
-    return F.when(
-        text.rlike(_OTHER_CAPITALS),
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase),
-    ).otherwise(F.lower(text))
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
 
 
 def exact_groups(

@@ -19,6 +19,8 @@ import random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Blocks at least, so that many tasks work on small tables too. The shuffle depends on it.
+MIN_BLOCKS = 64
 #: Rows that one task permutes; more rows give more blocks and cells.
 ROWS_PER_BLOCK = 4_000_000
 
@@ -95,10 +97,7 @@ def shuffle_into_shards(
     table = table.drop("shard", "slot")
     key = key or table.columns
     data = F.struct(*[F.col(c) for c in table.columns]).alias("data")
-    n_blocks = max(
-        table.sparkSession.sparkContext.defaultParallelism,
-        math.ceil(table.count() / rows_per_block),
-    )
+    n_blocks = max(MIN_BLOCKS, math.ceil(table.count() / rows_per_block))
     drawn = table.select(
         data,
         F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(n_blocks)).cast("int").alias("block"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -25,8 +26,11 @@ from tablelab.llm.words import split_words, text_numbers, text_slices
 from tablelab.session import checkpointed
 
 SEED = 42
-#: Fingerprints that a node of the trie has on average where its subtree goes to a task.
+#: Fingerprints that a node of the trie has on average where its subtree goes to a task. Nodes
+#: with twice as many are split further, by so many bits at a time, down to a depth at which
+#: no node can have more than 65,536.
 NODE_SIZE = 8192
+_SPLIT_BITS, _MAX_DEPTH = 6, 48
 #: Node pairs with no more leaf pairs than this are compared leaf by leaf.
 _LEAF_PAIRS = 16
 _LANES = np.uint64(0x0101010101010101)
@@ -144,21 +148,64 @@ def close_leaves(
             a0, a1, b0, b1 = (x[apart <= budget] for x in (a0, a1, b0, b1))
 
 
+def _deal(rows: DataFrame, depth: int, bits: int, budget: int) -> DataFrame:
+    """Node pairs ``bits`` below those of ``rows``, with every fingerprint that belongs to one.
+
+    ``rows`` has ``print`` and the two nodes ``low`` and ``high`` at ``depth``, equal for a node
+    against itself. Pairs that differ in more than ``budget`` bits are left out.
+    """
+    if not bits:
+        return rows
+    masks = [0] + [
+        sum(1 << b for b in chosen)
+        for n in range(1, min(budget, bits) + 1)
+        for chosen in combinations(range(bits), n)
+    ]
+    left = budget - F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
+    near = F.filter(F.lit(masks).cast("array<bigint>"), lambda mask: F.bit_count(mask) <= left)
+    above = F.shiftrightunsigned("print", 64 - depth) if depth else F.lit(0).cast("bigint")
+    mate = above.bitwiseXOR(F.col("low")).bitwiseXOR(F.col("high"))
+    child = F.shiftrightunsigned("print", 64 - depth - bits).bitwiseAND(F.lit((1 << bits) - 1))
+    own = F.shiftleft(above, bits) + child
+    other = F.shiftleft(mate, bits) + child.bitwiseXOR(F.col("mask"))
+    return rows.select("print", "low", "high", F.explode(near).alias("mask")).select(
+        "print", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    )
+
+
+def _node_pairs(prints: DataFrame, budget: int, node_size: int) -> DataFrame:
+    """The fingerprints of all node pairs that are close enough: ``print``, ``low``, ``high``, ``depth``.
+
+    Crowded pairs are split until none is left, so a task's share doesn't depend on how evenly
+    fingerprints are spread.
+    """
+    depth = min(32, max(0, math.ceil(math.log2(max(1, prints.count() / node_size)))))
+    zero = F.lit(0).cast("bigint")
+    dealt = _deal(prints.select("print", zero.alias("low"), zero.alias("high")), 0, depth, budget)
+    node = F.shiftrightunsigned("print", 64 - depth) if depth else zero
+    largest = prints.groupBy(node.alias("node")).count().agg(F.max("count")).first()[0] or 0
+    parts = []
+    while largest > 2 * node_size and depth < _MAX_DEPTH:
+        dealt = checkpointed(dealt)
+        sizes = checkpointed(dealt.groupBy("low", "high").agg(F.count(F.lit(1)).alias("n")))
+        crowded = sizes.where(F.col("n") > 2 * node_size).select("low", "high")
+        parts.append(dealt.join(crowded, ["low", "high"], "left_anti").withColumn("depth", F.lit(depth)))
+        dealt = _deal(dealt.join(crowded, ["low", "high"], "left_semi"), depth, _SPLIT_BITS, budget)
+        depth += _SPLIT_BITS
+        largest = sizes.agg(F.max("n")).first()[0] or 0
+    parts.append(dealt.withColumn("depth", F.lit(depth)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def near_prints(prints: DataFrame, budget: int, node_size: int = NODE_SIZE) -> DataFrame:
     """Links that connect all fingerprints within ``budget`` bits of each other.
 
     ``prints`` has one column of distinct fingerprints. Returns ``print`` and ``near``.
     """
-    depth = min(32, max(0, math.ceil(math.log2(max(1, prints.count() / node_size)))))
-    masks = [0] + [
-        sum(1 << b for b in bits)
-        for n in range(1, min(budget, depth) + 1)
-        for bits in combinations(range(depth), n)
-    ]
 
     def walk(table: pa.Table) -> pa.Table:
         prints = np.sort(table["print"].to_numpy().view(np.uint64))
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        low, high, depth = (table[c][0].as_py() for c in ("low", "high", "depth"))
         cut = len(prints)
         if low != high:
             cut = int(np.searchsorted(prints, np.uint64(high << (64 - depth))))
@@ -177,13 +224,9 @@ def near_prints(prints: DataFrame, budget: int, node_size: int = NODE_SIZE) -> D
             {"print": prints[linked].view(np.int64), "near": prints[root[linked]].view(np.int64)}
         )
 
-    node = F.shiftrightunsigned("print", 64 - depth) if depth else F.lit(0).cast("bigint")
-    other = F.col("node").bitwiseXOR(F.col("mask"))
     return (
-        prints.toDF("print")
-        .select("print", node.alias("node"), F.explode(F.lit(masks).cast("array<bigint>")).alias("mask"))
-        .select("print", F.least("node", other).alias("low"), F.greatest("node", other).alias("high"))
-        .groupBy("low", "high")
+        _node_pairs(prints.toDF("print"), budget, node_size)
+        .groupBy("depth", "low", "high")
         .applyInArrow(walk, "print bigint, near bigint")
     )
 

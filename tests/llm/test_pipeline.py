@@ -4,6 +4,7 @@ import random
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 from tablelab.llm.stored import stored
 from tablelab.session import run_dir
 
@@ -52,3 +53,22 @@ def test_an_empty_table_goes_through(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, data_dir)
     assert docs.count() == 0
+
+
+def test_unlabelled_documents_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, data_dir)
+    assert docs.count() - kept.count() == 3
+    assert kept.where("text is null or text in ('', '123 456 !!')").count() == 0
+
+
+def test_null_and_repeated_ids_are_judged_row_by_row(spark, data_dir):
+    """Each made-up text comes with a null id and with an id that all texts share."""
+    texts, question, _ = made_up_documents()
+    bad = f"{texts[5]} {question} {texts[6]}"
+    rows = [(i, t, "aa", None, 1) for t in (texts[7], texts[8], texts[8], bad, None, "12") for i in (None, 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for (_, stage), left in zip(corpus_pipeline.STAGES[:4], (8, 3, 3, 2), strict=True):
+        docs = stored(stage(spark, docs, data_dir))
+        assert docs.count() == left
+    assert {r.text for r in docs.collect()} == {texts[7], texts[8]}

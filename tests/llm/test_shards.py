@@ -55,3 +55,10 @@ def test_neighbours_in_the_input_are_scattered(spark):
     order = [r.id for r in sorted(rows, key=lambda r: (r.shard, r.slot))]
     rising = sum(a < b for a, b in zip(order, order[1:]))
     assert abs(rising - 3000) < 150
+
+
+def test_the_number_of_cores_does_not_matter(spark, monkeypatch):
+    table = spark.range(500)
+    rows = {tuple(r) for r in shuffle_into_shards(table, 7).collect()}
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    assert {tuple(r) for r in shuffle_into_shards(table, 7).collect()} == rows

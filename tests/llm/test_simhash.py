@@ -5,9 +5,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import xxhash
 from tablelab.llm.components import connected_components
-from tablelab.llm.simhash import majority_bits, near_prints, simhash_groups
+from tablelab.llm.simhash import _node_pairs, majority_bits, near_prints, simhash_groups
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -73,6 +74,19 @@ def test_trie_join_finds_every_close_fingerprint(spark, node_size):
     assert len(set(zip(got, (want[p] for (p,) in signed)))) == len(set(got)) == len(set(want.values()))
 
 
+def test_a_crowded_prefix_is_split(spark):
+    """Made-up fingerprints that nearly all begin alike still go to tasks in small groups."""
+    rng = random.Random(4)
+    prints = {rng.getrandbits(30) + (5 << 40) for _ in range(900)} | {rng.getrandbits(63) for _ in range(50)}
+    table = spark.createDataFrame([(p,) for p in prints], "print long")
+    pairs = _node_pairs(table, 2, 100).groupBy("depth", "low", "high").count()
+    assert pairs.agg(F.max("count")).first()[0] <= 200
+    links = near_prints(table, 2, 100)
+    roots = {r.node: r.root for r in connected_components(links).collect()}
+    want = brute_components([(p, p) for p in prints], 2)
+    assert {p: roots.get(p, p) for p in prints} == want
+
+
 def test_components_of_a_path_a_star_and_odd_links(spark):
     path = [(i, i + 1) for i in range(50)]
     links = [*path, *[(1000, 1001 + i) for i in range(30)], (7, 7), (None, 3), (2000, None)]
