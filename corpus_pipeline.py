@@ -3,9 +3,10 @@
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept.
 All but the last return the columns of ``documents``.
 
-A stage judges rows, not ids: it gives every row a key of its own and saves it, so null and
-repeated ids are no different from others. Of equal or similar documents, the one that stays
-is chosen by ``doc_id``, and by row where that is equal; a null comes before all ids.
+``docs`` is a saved table, whose rows are read in the same order each time. A stage judges
+these rows, not ids, so null and repeated ids are no different from others. Of equal or similar
+documents, the one that stays is chosen by ``doc_id``, and by row where that is equal; a null
+comes before all ids.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ MIN_SCORE = 0.5
 
 
 def _with_rows(docs: DataFrame) -> DataFrame:
-    return stored(docs.withColumn(ROW, F.struct("doc_id", F.monotonically_increasing_id().alias("row"))))
+    return docs.withColumn(ROW, F.struct("doc_id", F.monotonically_increasing_id().alias("row")))
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:

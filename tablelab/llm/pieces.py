@@ -158,7 +158,8 @@ def decode_pieces(
     """``encoded`` with the texts that its piece ids stand for.
 
     This undoes ``encode_pieces`` exactly if the model has byte pieces and normalises nothing,
-    except that the character U+2581, which stands for a space in pieces, becomes a space.
+    except that the character U+2581, which stands for a space in pieces, becomes a space. In
+    lists that were cut within a character, its bytes become U+FFFD.
     A null array gives null, and a column already named ``text_col`` is replaced.
     """
 
@@ -167,7 +168,11 @@ def decode_pieces(
         found = pa.array(pieces.spellings, pa.binary()).take(arrays.flatten())
         sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
         ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), found), b"").cast(pa.string())
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), found), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
         if pieces.adds_space:
             texts = pc.utf8_slice_codeunits(texts, 1)
         return pc.if_else(arrays.is_valid(), texts, pa.scalar(None, pa.string()))

@@ -68,3 +68,13 @@ def test_a_full_memory_is_emptied(model, monkeypatch):
         monkeypatch.setattr(pieces, "REMEMBERED", 100)
         assert ids == large.encode(text)
     assert len(small) <= 3
+
+
+def test_ids_cut_within_a_character_are_decoded(spark, model):
+    """As at the end of a training window. The library says what cut characters become."""
+    ids = [i for i in sentencepiece.SentencePieceProcessor(model_proto=model).encode("a 🦊𓀀")]
+    rows = [(k, ids[:k]) for k in range(len(ids) + 1)] + [(99, ids)]
+    got = pieces.decode_pieces(spark.createDataFrame(rows, "n int, piece_ids array<int>"), model)
+    texts = {r.n: r.decoded for r in got.collect()}
+    assert texts[99] == "a 🦊𓀀" and any("�" in texts[k] for k in range(len(ids)))
+    assert all(texts[k].rstrip("�") == "a 🦊𓀀"[: len(texts[k].rstrip("�"))] for k in texts)

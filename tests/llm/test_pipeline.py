@@ -67,7 +67,7 @@ def test_null_and_repeated_ids_are_judged_row_by_row(spark, data_dir):
     texts, question, _ = made_up_documents()
     bad = f"{texts[5]} {question} {texts[6]}"
     rows = [(i, t, "aa", None, 1) for t in (texts[7], texts[8], texts[8], bad, None, "12") for i in (None, 1)]
-    docs = spark.createDataFrame(rows, SCHEMA)
+    docs = stored(spark.createDataFrame(rows, SCHEMA))
     for (_, stage), left in zip(corpus_pipeline.STAGES[:4], (8, 3, 3, 2), strict=True):
         docs = stored(stage(spark, docs, data_dir))
         assert docs.count() == left

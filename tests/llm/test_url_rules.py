@@ -12,7 +12,7 @@ URLS = [
     None, "", "no scheme", "http://", "http://org", "http://org/", "http://EXAMPLE.org/es/x?y=/",
     "https://a.b.example.org/en/123#top", "http://notexample.org/es/1", "http://x.com/fr",
     "http://x.com/fr/", "http://x.com/de/a://b.org/", "http://x.com?u=/de/", "a://b://c.org/",
-    "http://.org/", "http://org./", "http://bücher.com/äx", "http://x.com/DE/", "x\n://com/de/\n1",
+    "http://.org/", "http://org./", "http://bücher.com/äx", "http://x.com/DE/", "http://XⰯ.org/", "x\n://com/de/\n1",
     "http://" + "a." * 300 + "com/de/" + "b" * 5000,
 ]
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
