@@ -17,6 +17,7 @@ from tablelab.models.components import principal_components
 from tablelab.operators.similar import nearest_others
 from tablelab.session import run_dir
 from tablelab.sources.tables import load
+from tablelab.sources.text import read_matrix
 
 WIDTH = 50
 HEIGHT = 50
@@ -77,10 +78,15 @@ def face_component_loadings(
     return out
 
 
-def eigenface_grids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each component laid out row by row as a 50 by 50 grid."""
-    _, pc = fit_components(usable_images(spark, data_dir))
-    return to_grid(loadings_frame(spark, pc), WIDTH)
+def eigenface_grids(spark: SparkSession, data_dir: str, matrix_to: str | None = None) -> DataFrame:
+    """Each component laid out row by row as a 50 by 50 grid.
+
+    The grids come from the component matrix as written, like those of any saved matrix.
+    """
+    matrix_to = matrix_to or run_dir(spark, "face_components")
+    face_component_loadings(spark, data_dir, matrix_to)
+    loadings = read_matrix(spark, matrix_to).toDF("pixel_index", "component", "loading")
+    return to_grid(loadings, WIDTH)
 
 
 def to_grid(loadings: DataFrame, width: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.fields import count_fields, field, is_decimal, parse_decimal, split_fields
-from tablelab.operators.summaries import purchase_summary, top_values
+from tablelab.operators.summaries import purchase_summary, report_lines, top_values
 from tablelab.session import checkpointed, run_dir
 from tablelab.sources.tables import load
 
@@ -84,6 +84,11 @@ def purchase_report(
     return purchase_summary(valid, "user", "product", "price")
 
 
+def purchase_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase report as lines to print."""
+    return report_lines(purchase_report(spark, data_dir))
+
+
 def top_products(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` products on most valid lines; ties to the smaller product."""
     valid = valid_purchases(parse_purchases(load(spark, data_dir, "purchase_log")))
