@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, StandardScaler, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tablelab.functions.text import terms
 from tablelab.session import checkpointed
 from tablelab.sources.tables import load
 
+#: Terms with a weight of their own: the most frequent ones of those on two pages or more.
 TERM_FEATURES = 1 << 18
 NUMBERS = ["category_score", "links", "images", "text_ratio", "terms_in_text"]
 
@@ -41,8 +42,8 @@ def board_page_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = checkpointed(page_features(load(spark, data_dir, "judged_pages")))
     stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=TERM_FEATURES),
-        IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=TERM_FEATURES, minDF=2),
+        IDF(inputCol="counts", outputCol="weights"),
         VectorAssembler(inputCols=NUMBERS, outputCol="numbers"),
         StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True),
         VectorAssembler(inputCols=["weights", "scaled"], outputCol="features"),
