@@ -126,6 +126,24 @@ def with_position(
     ).drop(_BUCKET, _OFFSET)
 
 
+def with_rank(df: DataFrame, value: str, partition_by: Sequence[str], name: str = "rank") -> DataFrame:
+    """Add ``name``: one more than the number of rows of the same key with a greater ``value``.
+
+    ``value`` must be numeric. A large key is ranked in ranges of values, as positions are.
+    """
+    keys = list(partition_by)
+    bucketed = _with_bucket(df, plan_ranges(df, value))
+    greater = Window.partitionBy(*keys).orderBy(F.desc(_BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+    counts = bucketed.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(*keys, _BUCKET, F.coalesce(F.sum("__n").over(greater), F.lit(0)).alias(_OFFSET))
+    within = Window.partitionBy(*keys, _BUCKET).orderBy(F.desc(value))
+    return (
+        bucketed.join(offsets, on=[*keys, _BUCKET])
+        .withColumn(name, F.col(_OFFSET) + F.rank().over(within))
+        .drop(_BUCKET, _OFFSET)
+    )
+
+
 def slice_rows(
     df: DataFrame,
     order_by: str,

@@ -148,6 +148,32 @@ def census_sql_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.transform(census_records(spark, data_dir))
 
 
+def census_population_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated population and share of high incomes by education, marital status and sex.
+
+    A record stands for as many people as its weight. There is a row for every combination of
+    values of each subset of the three fields; ``by_<field>`` tells whether a field is in the
+    subset, so that a null in it means unknown, not all.
+    """
+    fields = ["education", "marital_status", "sex"]
+    sums = ["records", "population", "high_income", "known_income"]
+    weight, label = F.coalesce("weight", F.lit(0)), F.col("income_label")
+    # Subtotals are taken of the few combinations, not of the records.
+    combinations = census_records(spark, data_dir).groupBy(*fields).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(weight).alias("population"),
+        F.sum(F.when(label == POSITIVE_LABEL, weight).otherwise(0)).alias("high_income"),
+        F.sum(F.when(label.isNotNull(), weight).otherwise(0)).alias("known_income"),
+    )
+    subsets = combinations.cube(*fields).agg(
+        *[(F.grouping(f) == 0).alias(f"by_{f}") for f in fields], *[F.sum(s).alias(s) for s in sums]
+    )
+    share = F.when(F.col("known_income") != 0, F.col("high_income") / F.col("known_income"))
+    return subsets.select(
+        *[f"by_{f}" for f in fields], *fields, "records", "population", share.alias("high_income_share")
+    )
+
+
 def _category_values(kept: DataFrame) -> DataFrame:
     f = F.col("fields")
     idx = {name: i for i, name in enumerate(FIELD_NAMES)}
@@ -382,6 +408,16 @@ SELECT file_name AS source_file,
 FROM k
 """
 
+CENSUS_POPULATION_REPORT_SQL = f"""
+WITH r AS ({CENSUS_RECORDS_SQL}), w AS (SELECT * REPLACE (coalesce(weight, 0) AS weight) FROM r)
+SELECT grouping(education) = 0 AS by_education, grouping(marital_status) = 0 AS by_marital_status,
+       grouping(sex) = 0 AS by_sex, education, marital_status, sex, count(*)::BIGINT AS records,
+       sum(weight)::BIGINT AS population,
+       coalesce(sum(weight) FILTER (income_label = '>50K'), 0)::DOUBLE
+         / nullif(sum(weight) FILTER (income_label IS NOT NULL), 0) AS high_income_share
+FROM w GROUP BY CUBE (education, marital_status, sex)
+"""
+
 CENSUS_FREQUENCY_TABLES_SQL = f"""
 WITH s AS ({CENSUS_FIELDS_SQL}), k AS (SELECT * FROM s WHERE len(f) = 15)
 SELECT 'marital_status' AS table_name, f[6] AS value, count(*)::BIGINT AS count FROM k GROUP BY 2

@@ -8,10 +8,13 @@ stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.fields import DECIMAL_PATTERN, INTEGER_PATTERN, trim_ws
+from tablelab.operators.ordering import with_rank
+from tablelab.operators.skew import join_groups
+from tablelab.session import checkpointed
 from tablelab.sources.tables import load
 
 SEASONS = 14
@@ -65,6 +68,45 @@ def player_period_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_seasons(seasons: DataFrame) -> DataFrame:
+    """Each season against all seasons of its year, so that players of different eras compare.
+
+    A score is the distance from the year's mean in standard deviations, 0 if all values of the
+    year are equal. ``season_rank`` orders a year by the sum of the scores, and ``change`` is the
+    difference to the player's year before, null without one.
+    """
+    years = seasons.groupBy("year").agg(
+        *[
+            f(m).alias(f"{m}_{n}")
+            for m in MEASURES
+            for n, f in (("mean", F.avg), ("spread", F.stddev_pop), ("least", F.min), ("most", F.max))
+        ]
+    )
+    scores = [
+        F.when(F.col(f"{m}_least") == F.col(f"{m}_most"), 0.0)
+        .otherwise((F.col(m) - F.col(f"{m}_mean")) / F.col(f"{m}_spread"))
+        .alias(f"{m}_score")
+        for m in MEASURES
+    ]
+    scored = join_groups(seasons, years, ["year"]).select("player_id", "player_name", "year", *scores)
+    total = sum((F.col(f"{m}_score") for m in MEASURES[1:]), F.col(f"{MEASURES[0]}_score"))
+    ranked = with_rank(
+        checkpointed(scored.withColumn("total_score", total)), "total_score", ["year"], "season_rank"
+    )
+    year_before = Window.partitionBy("player_id").orderBy("year").rangeBetween(-1, -1)
+    return ranked.select(
+        *scored.columns,
+        "total_score",
+        F.col("season_rank").cast("int").alias("season_rank"),
+        (F.col("total_score") - F.max("total_score").over(year_before)).alias("change"),
+    )
+
+
+def player_season_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable seasons scored and ranked within their year."""
+    return score_seasons(player_career_series(spark, data_dir))
+
+
 _TRIM = r"regexp_replace(f[{i}], '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')"
 _DEC = r"'^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$'"
 
@@ -87,3 +129,20 @@ SELECT year, count(*)::BIGINT AS players, avg(points) AS avg_points, avg(rebound
        avg(assists) AS avg_assists
 FROM ({PLAYER_CAREER_SERIES_SQL}) GROUP BY year
 """
+
+PLAYER_SEASON_SCORES_SQL = f"""
+WITH s AS ({PLAYER_CAREER_SERIES_SQL}),
+z AS (SELECT player_id, player_name, year,
+  CASE WHEN min(points) OVER y = max(points) OVER y THEN 0
+       ELSE (points - avg(points) OVER y) / stddev_pop(points) OVER y END AS points_score,
+  CASE WHEN min(rebounds) OVER y = max(rebounds) OVER y THEN 0
+       ELSE (rebounds - avg(rebounds) OVER y) / stddev_pop(rebounds) OVER y END AS rebounds_score,
+  CASE WHEN min(assists) OVER y = max(assists) OVER y THEN 0
+       ELSE (assists - avg(assists) OVER y) / stddev_pop(assists) OVER y END AS assists_score
+  FROM s WINDOW y AS (PARTITION BY year)),
+t AS (SELECT *, points_score + rebounds_score + assists_score AS total_score FROM z)
+SELECT *, (rank() OVER (PARTITION BY year ORDER BY round(total_score, 9) DESC))::INTEGER AS season_rank,
+       total_score - max(total_score) OVER (PARTITION BY player_id ORDER BY year
+                                            RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS change
+FROM t
+"""

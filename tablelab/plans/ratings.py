@@ -169,6 +169,28 @@ def viewer_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For raters by the month of their first rating: how many still rate in each later month."""
+    month = F.trunc("rated_at", "month")
+    months = load(spark, data_dir, "ratings").groupBy(KEY).agg(F.collect_set(month).alias("months"))
+    active = (
+        months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        .groupBy("cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    after = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    first = F.when(F.col("months_after") == 0, F.col("active"))
+    viewers = F.max(first).over(Window.partitionBy("cohort_month"))
+    return (
+        active.withColumn("months_after", after.cast("int"))
+        .withColumn("viewers", viewers)
+        .select(
+            "cohort_month", "months_after", "viewers", "active",
+            (F.col("active") / F.col("viewers")).alias("retention"),
+        )
+    )
+
+
 def approx_distinct_raters(
     spark: SparkSession, data_dir: str, rsd: float = 0.02
 ) -> DataFrame:
@@ -272,6 +294,16 @@ SELECT user_id, movie_id, arg_max(rating, line_no) AS rating, arg_max(rated_at,
 FROM ratings WHERE rating IS NOT NULL GROUP BY 1, 2
 """
 
+VIEWER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', rated_at)::DATE AS month FROM ratings),
+c AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort FROM m),
+v AS (SELECT cohort, count(DISTINCT user_id) AS viewers FROM c GROUP BY cohort)
+SELECT cohort AS cohort_month, date_diff('month', cohort, month)::INTEGER AS months_after,
+       any_value(viewers)::BIGINT AS viewers, count(*)::BIGINT AS active,
+       count(*) / any_value(viewers)::DOUBLE AS retention
+FROM c JOIN v USING (cohort) GROUP BY cohort, month
+"""
+
 RATING_HISTOGRAM_SQL = """
 SELECT rating, count(*)::BIGINT AS lines, count(*) / sum(count(*)) OVER () AS share
 FROM ratings GROUP BY rating
