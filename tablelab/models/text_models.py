@@ -12,7 +12,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.mllib.linalg import Vectors as MLlibVectors
+from pyspark.mllib.linalg import VectorUDT
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,10 +88,13 @@ def lsa_concepts(weights: DataFrame, doc: str, term: str, weight: str, k: int =
         .groupBy(doc)
         .agg(F.array_sort(F.collect_list(F.struct("__tid", weight))).alias("e"))
     )
-    vectors = rows.rdd.map(
-        lambda r: MLlibVectors.sparse(n_terms, [e[0] for e in r.e], [float(e[1]) for e in r.e])
+    sparse = F.udf(lambda ids, values: MLlibVectors.sparse(n_terms, ids, values), VectorUDT())
+    # Every step of the decomposition reads all vectors, so they are made once and kept.
+    vectors = rows.select(sparse("e.__tid", F.col(f"e.{weight}").cast("array<double>"))).persist(
+        StorageLevel.MEMORY_AND_DISK
     )
     svd = RowMatrix(vectors, numCols=n_terms).computeSVD(min(k, n_terms), computeU=False)
+    vectors.unpersist()
     sigma = svd.s.toArray()
     v = np.array(svd.V.toArray(), copy=True)
     out = []
