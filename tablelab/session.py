@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +50,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return "/".join([checkpoint_root(spark), _ROOT, *parts, uuid.uuid4().hex])
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings for what is started inside the block; afterwards the session has its own again.
+
+    A streaming query keeps the settings that it was started with.
+    """
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -11,11 +11,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tablelab.session import run_dir
+from tablelab.session import run_dir, session_settings
 from tablelab.sources.tables import stream_reader
 
 RATING_SCHEMA = "line_no bigint, user_id bigint, movie_id bigint, rating int, rated_at timestamp"
+#: Size of the files that a micro-batch takes where the result doesn't depend on batches.
+BATCH_BYTES = 1 << 30
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query whose state is small: a row per hour.
+
+    Every part of the state is opened and saved in each micro-batch, so there is one per core.
+    """
+    parts = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": parts}):
+        return writer.start()
 
 
 def _hourly(stream: DataFrame) -> DataFrame:
@@ -42,15 +55,14 @@ def hourly_counts_stream(spark: SparkSession, stream: DataFrame, work_dir: str)
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    query = (
+    writer = (
         _hourly(stream)
         .writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    _start(spark, writer).awaitTermination()
     return _result(spark.read.parquet(out))
 
 
@@ -59,7 +71,7 @@ def rating_stream_hourly_counts(
 ) -> DataFrame:
     """Hourly line counts, readable ratings and mean rating from the streamed log."""
     work_dir = work_dir or run_dir(spark, "rating_stream")
-    stream = stream_reader(spark, data_dir, "ratings", RATING_SCHEMA, maxFilesPerTrigger=1)
+    stream = stream_reader(spark, data_dir, "ratings", RATING_SCHEMA, maxBytesPerTrigger=BATCH_BYTES)
     return hourly_counts_stream(spark, stream, work_dir)
 
 
@@ -79,15 +91,14 @@ def watermarked_hourly_counts_stream(
             f"{out}/batch_id={batch_id}"
         )
 
-    query = (
+    writer = (
         _hourly(stream.withWatermark("rated_at", delay))
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    writer.start().awaitTermination()
     updates = spark.read.parquet(out)
     latest = Window.partitionBy("w").orderBy(F.desc("batch_id"))
     # One row per window and batch that touched it; windows are hours, not lines.

@@ -91,3 +91,18 @@ def test_unreadable_partial_counts_are_an_error(spark, scratch_dir):
         f.write("deliberately corrupted for this test")
     with pytest.raises(Exception, match="(?i)parquet"):
         report_from_partials(spark, out).collect()
+
+
+def _rating_files(spark, folder, files):
+    """Made-up ratings, one line to a file."""
+    for i in range(files):
+        row = (i, i, 1, 4, datetime(2024, 5, 1, i))
+        spark.createDataFrame([row], RATING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/ratings.parquet")
+
+
+@pytest.mark.parametrize("job", [rating_stream_hourly_counts])
+def test_small_files_share_a_micro_batch(spark, tmp_path, job):
+    _rating_files(spark, tmp_path, 4)
+    got = job(spark, str(tmp_path), str(tmp_path / "work")).collect()
+    assert len(got) == (4 if job is rating_stream_hourly_counts else 1)
+    assert [f for f in os.listdir(tmp_path / "work/checkpoint/commits") if f.isdigit()] == ["0"]
