@@ -7,6 +7,7 @@ import pytest
 
 from tablelab.plans import purchases
 from tablelab.streaming.purchases import purchase_stream_report, report_from_partials
+from tablelab.session import session_settings
 from tablelab.sources.tables import stream_reader
 from tablelab.streaming.ratings import (
     RATING_SCHEMA,
@@ -106,3 +107,11 @@ def test_small_files_share_a_micro_batch(spark, tmp_path, job):
     got = job(spark, str(tmp_path), str(tmp_path / "work")).collect()
     assert len(got) == (4 if job is rating_stream_hourly_counts else 1)
     assert [f for f in os.listdir(tmp_path / "work/checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_hourly_state_has_a_part_per_core(spark, tmp_path):
+    _rating_files(spark, tmp_path, 2)
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores + 5)}):
+        assert rating_stream_watermark_counts(spark, str(tmp_path), str(tmp_path / "work")).count() == 2
+    assert len([f for f in os.listdir(tmp_path / "work/checkpoint/state/0") if f.isdigit()]) == cores
