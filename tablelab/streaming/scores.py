@@ -1,51 +1,32 @@
 """Film scores kept current while the rating log streams in, in any order.
 
 A rater's rating of a film counts until one from a later line arrives. The state of the stream
-is the line that counts for every user and film. A line that replaces another one gives the
-change that this makes to the film's score, so a micro-batch only adds changes to the stored
-table of scores, whose size is that of the films and not of the log.
+is the line that counts for every user and film; it lies on disk and not in the executors' memory.
 
-Each micro-batch writes a new version of the table, named by its number, from the version
-before it. A batch that is repeated after a failure writes the same version again, so stopping
+Each micro-batch writes a new version of the table of scores, named by its number, from the
+whole state. A batch that is repeated after a failure writes the same version again, so stopping
 and restarting neither loses nor doubles a line.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from typing import Any
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tablelab.session import run_dir
+from tablelab.session import run_dir, session_settings
 from tablelab.sources.tables import stream_reader
-from tablelab.streaming.ratings import RATING_SCHEMA
+from tablelab.streaming.ratings import BATCH_BYTES, RATING_SCHEMA
 
 SCORE_SCHEMA = "movie_id bigint, raters bigint, rating_sum bigint, last_line_no bigint"
 
 
-def _change(
-    key: tuple[Any, ...], rows: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """What the new lines of one user and film change in the film's score."""
-    before = state.get if state.exists else None
-    newest = before
-    for part in rows:
-        at = part["line_no"].argmax()
-        line = (int(part["line_no"].iat[at]), int(part["rating"].iat[at]))
-        if newest is None or line > newest:
-            newest = line
-    if newest == before:
-        return
-    state.update(newest)
-    raters, rating = (1, newest[1]) if before is None else (0, newest[1] - before[1])
-    yield pd.DataFrame(
-        {"movie_id": [key[1]], "raters": [raters], "rating_sum": [rating], "last_line_no": [newest[0]]}
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     )
+}
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
@@ -60,31 +41,27 @@ def film_scores_stream(spark: SparkSession, stream: DataFrame, work_dir: str) ->
     """Bring the table of film scores below ``work_dir`` up to date with ``stream``, and return it."""
     scores = f"{work_dir}/scores"
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, scores) if v < batch_id]
-        if earlier:
-            known = spark.read.schema(SCORE_SCHEMA).parquet(f"{scores}/version={earlier[-1]}")
-            batch = known.unionByName(batch)
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch.groupBy("movie_id").agg(
-            F.sum("raters").alias("raters"),
-            F.sum("rating_sum").alias("rating_sum"),
+            F.count(F.lit(1)).alias("raters"),
+            F.sum("rating").alias("rating_sum"),
             F.max("last_line_no").alias("last_line_no"),
         ).write.mode("overwrite").parquet(f"{scores}/version={batch_id}")
 
-    changes = (
+    # Separate fields of fixed size are kept in a hash table; a struct would need sorting.
+    counting = (
         stream.where("rating is not null")
         .groupBy("user_id", "movie_id")
-        .applyInPandasWithState(
-            _change, SCORE_SCHEMA, "line_no bigint, rating bigint", "update", GroupStateTimeout.NoTimeout
-        )
+        .agg(F.max_by("rating", "line_no").alias("rating"), F.max("line_no").alias("last_line_no"))
     )
-    query = (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(add)
+    writer = (
+        counting.writeStream.outputMode("complete")
+        .foreachBatch(write)
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    with session_settings(spark, STATE_ON_DISK):
+        query = writer.start()
     query.awaitTermination()
     versions = _versions(spark, scores)
     if versions:
@@ -102,7 +79,7 @@ def rating_stream_film_scores(
 
     Running again with the same ``work_dir`` takes only files that are new.
     """
-    stream = stream_reader(spark, data_dir, "ratings", RATING_SCHEMA, maxFilesPerTrigger=1)
+    stream = stream_reader(spark, data_dir, "ratings", RATING_SCHEMA, maxBytesPerTrigger=BATCH_BYTES)
     return film_scores_stream(spark, stream, work_dir or run_dir(spark, "film_scores"))
 
 

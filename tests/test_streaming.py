@@ -16,6 +16,8 @@ from tablelab.streaming.ratings import (
     rating_stream_watermark_counts,
 )
 
+from tablelab.streaming.scores import rating_stream_film_scores
+
 from .oracle import assert_same, duck, rows_of_spark
 
 from tablelab.streaming.ratings import HOURLY_COUNTS_SQL as HOURLY_SQL
@@ -101,7 +103,7 @@ def _rating_files(spark, folder, files):
         spark.createDataFrame([row], RATING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/ratings.parquet")
 
 
-@pytest.mark.parametrize("job", [rating_stream_hourly_counts])
+@pytest.mark.parametrize("job", [rating_stream_hourly_counts, rating_stream_film_scores])
 def test_small_files_share_a_micro_batch(spark, tmp_path, job):
     _rating_files(spark, tmp_path, 4)
     got = job(spark, str(tmp_path), str(tmp_path / "work")).collect()
