@@ -222,7 +222,8 @@ def census_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_score(vectors: DataFrame, estimator) -> DataFrame:
-    data = vectors.withColumn("vec", array_to_vector("features"))
+    # Saved once, so that the steps of the fit do not parse and encode the lines again.
+    data = checkpointed(vectors).withColumn("vec", array_to_vector("features"))
     train = data.where(F.col("source_file") == TRAIN_FILE)
     test = data.where(F.col("source_file") == TEST_FILE)
     model = Pipeline(stages=[estimator]).fit(train)

@@ -135,3 +135,7 @@ def test_face_components_match_numpy(spark, sf001, scratch_dir):
         scores[ids[r.image_id], r.component] = r.score
     want = (x - x.mean(axis=0)) @ top
     assert np.allclose(scores, want, atol=1e-6)
+
+
+def test_tree_predictions_do_not_parse_the_lines_again(spark, sf0001):
+    assert census.census_tree_predictions(spark, sf0001).inputFiles() == []
