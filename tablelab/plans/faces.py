@@ -8,12 +8,14 @@ the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.models.components import principal_components
+from tablelab.models.components import matrices, principal_components
 from tablelab.operators.similar import nearest_others
 from tablelab.session import run_dir
 from tablelab.sources.tables import load
@@ -36,9 +38,7 @@ def face_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def usable_images(spark: SparkSession, data_dir: str) -> DataFrame:
     faces = load(spark, data_dir, "face_images").select("image_id", "pixels")
     full = F.col("pixels").isNotNull() & (F.size("pixels") == PIXELS)
-    return faces.where(full & ~F.exists("pixels", lambda x: x.isNull())).select(
-        "image_id", F.col("pixels").cast("array<double>").alias("pixels")
-    )
+    return faces.where(full & ~F.exists("pixels", lambda x: x.isNull()))
 
 
 def fit_components(images: DataFrame, k: int = COMPONENTS):
@@ -107,17 +107,16 @@ def project(images: DataFrame, mean: np.ndarray, pc: np.ndarray) -> DataFrame:
     """
     k = pc.shape[1]
 
-    def scores(batches):
-        for pdf in batches:
-            x = np.stack(pdf["pixels"].to_numpy()) if len(pdf) else np.zeros((0, len(mean)))
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, x in matrices(batches, "pixels"):
             s = (x - mean) @ pc
-            yield pd.DataFrame({
-                "image_id": np.repeat(pdf["image_id"].to_numpy(), k),
-                "component": np.tile(np.arange(k, dtype=np.int32), len(pdf)),
+            yield pa.RecordBatch.from_pydict({
+                "image_id": np.repeat(part["image_id"].to_numpy(), k),
+                "component": np.tile(np.arange(k, dtype=np.int32), len(x)),
                 "score": s.reshape(-1),
             })
 
-    return images.mapInPandas(scores, "image_id bigint, component int, score double")
+    return images.mapInArrow(scores, "image_id bigint, component int, score double")
 
 
 def face_projections(spark: SparkSession, data_dir: str) -> DataFrame:

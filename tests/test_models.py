@@ -5,9 +5,11 @@ import os
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tablelab.models import components
 from tablelab.models.clustering import assign, fit_kmeans
 from tablelab.plans import census, faces, recommendations
 
@@ -139,3 +141,12 @@ def test_face_components_match_numpy(spark, sf001, scratch_dir):
 
 def test_tree_predictions_do_not_parse_the_lines_again(spark, sf0001):
     assert census.census_tree_predictions(spark, sf0001).inputFiles() == []
+
+
+def test_images_are_taken_a_few_at_a_time():
+    """Made-up images of three pixels."""
+    pixels = pa.array([[i, 1, 2] for i in range(600)], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pixels], ["pixels"])
+    taken = [x for _, x in components.matrices(iter([batch]), "pixels")]
+    assert max(map(len, taken)) <= components.MATRIX_ROWS
+    assert np.concatenate(taken).tolist() == pixels.to_pylist()
