@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.fields import INTEGER_PATTERN, count_fields, split_fields
+from tablelab.functions.fields import INTEGER_PATTERN, split_fields
 from tablelab.models.clustering import assign, fit_kmeans
 from tablelab.models.trees import fit_tree, score
 from tablelab.operators.dictionaries import encode_columns, sorted_dictionary
@@ -62,9 +62,13 @@ POSITIVE_LABEL = ">50K"
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (the split line) and ``field_count``."""
-    return lines.withColumn("fields", split_fields("line", SEP)).withColumn(
-        "field_count", count_fields("line", SEP).cast("int")
+    """Add ``fields`` (the split line) and ``field_count``.
+
+    The fields are exploded from an array of one, as Spark would otherwise split the line
+    again for every condition on a field.
+    """
+    return lines.withColumn("fields", F.explode(F.array(split_fields("line", SEP)))).withColumn(
+        "field_count", F.size("fields").cast("int")
     )
 
 
