@@ -21,11 +21,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelab.session import session_settings
+
 # Rows folded into one partial Gram matrix before the partials are added. Folding so many rows
 # of 2,500 columns takes about as long as moving one partial matrix.
 ROWS_PER_PARTIAL = 2_000
 # Rows that a task holds as a matrix of doubles at a time.
 MATRIX_ROWS = 256
+# Rows that Spark hands to a task at a time. Its own 10,000 take 100 MB at 2,500 whole numbers each.
+FEW_ROWS = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(MATRIX_ROWS)}
 
 
 def matrices(batches: Iterator[pa.RecordBatch], col: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -58,7 +62,8 @@ def _centered_gram(arrays: DataFrame, mean: np.ndarray, n: int) -> np.ndarray:
     parts = max(1, min(arrays.rdd.getNumPartitions(), math.ceil(n / ROWS_PER_PARTIAL)))
     partials = arrays.coalesce(parts).mapInArrow(partial, "i int, g array<double>")
     summed = partials.groupBy("i").agg(Summarizer.sum(array_to_vector("g")).alias("g"))
-    rows = summed.select("i", vector_to_array("g").alias("g")).toPandas()
+    with session_settings(arrays.sparkSession, FEW_ROWS):
+        rows = summed.select("i", vector_to_array("g").alias("g")).toPandas()
     out = np.zeros((d, d))
     out[rows["i"].to_numpy()] = np.stack(rows["g"].to_numpy())
     return out

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.models.components import matrices, principal_components
+from tablelab.models.components import FEW_ROWS, matrices, principal_components
 from tablelab.operators.similar import nearest_others
-from tablelab.session import run_dir
+from tablelab.session import checkpointed, run_dir, session_settings
 from tablelab.sources.tables import load
 from tablelab.sources.text import read_matrix
 
@@ -103,7 +103,8 @@ def project(images: DataFrame, mean: np.ndarray, pc: np.ndarray) -> DataFrame:
     """(image_id, component, score): each image minus the mean, times each component.
 
     Arrow batches of images are multiplied with NumPy; the mean and the components travel
-    with the function (their size is fixed by the image size).
+    with the function (their size is fixed by the image size). The scores are saved at once,
+    while Spark hands over few images at a time.
     """
     k = pc.shape[1]
 
@@ -116,7 +117,8 @@ def project(images: DataFrame, mean: np.ndarray, pc: np.ndarray) -> DataFrame:
                 "score": s.reshape(-1),
             })
 
-    return images.mapInArrow(scores, "image_id bigint, component int, score double")
+    with session_settings(images.sparkSession, FEW_ROWS):
+        return checkpointed(images.mapInArrow(scores, "image_id bigint, component int, score double"))
 
 
 def face_projections(spark: SparkSession, data_dir: str) -> DataFrame:

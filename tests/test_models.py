@@ -150,3 +150,21 @@ def test_images_are_taken_a_few_at_a_time():
     taken = [x for _, x in components.matrices(iter([batch]), "pixels")]
     assert max(map(len, taken)) <= components.MATRIX_ROWS
     assert np.concatenate(taken).tolist() == pixels.to_pylist()
+
+
+def test_images_are_handed_over_a_few_at_a_time(spark, monkeypatch):
+    """Made-up images of three pixels."""
+    setting, held = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(setting)
+    saved = faces.checkpointed
+    monkeypatch.setattr(faces, "checkpointed", lambda df: held.append(int(spark.conf.get(setting))) or saved(df))
+    images = spark.createDataFrame([(i, [i, 0, 1]) for i in range(600)], "image_id bigint, pixels array<int>")
+    scores = faces.project(images, np.array([1.0, 0.0, 0.0]), np.eye(3)[:, :1]).collect()
+    assert {r.image_id: r.score for r in scores} == {i: i - 1.0 for i in range(600)}
+    assert held == [256] and spark.conf.get(setting) == before
+
+
+def test_census_lines_are_split_once(spark, sf001):
+    plan = census.census_feature_vectors(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    branches = str(plan.toString()).count("Relation [")
+    assert 0 < str(plan.toString()).count("split(") <= branches
