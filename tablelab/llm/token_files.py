@@ -12,6 +12,7 @@ storage will do.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,9 @@ SHARD_IDS = 1 << 21
 RULE_USES, LEAST_GAIN = 8, 0.02
 #: Pieces of text whose ids a worker remembers, and the longest of them in characters.
 REMEMBERED, LONGEST = 600_000, 40
+#: Bytes of text that are split at a time, and texts or pieces that the tokenizer gets at once. It
+#: takes about a hundred times the room of a piece to encode it.
+SPLIT_BYTES, ENCODED_AT_ONCE = 1 << 20, 2_000
 _SLOTS = 20
 
 
@@ -48,8 +52,12 @@ class TextEncoder(dict):
         self.whole = re.compile("|".join([r" \s", *map(re.escape, special)]))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        found = []
+        for start in range(0, len(texts), ENCODED_AT_ONCE):
+            some = texts[start : start + ENCODED_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            found.extend(np.array(e.ids, dtype="<u4").tobytes() for e in encoded)
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
@@ -71,6 +79,8 @@ class TextEncoder(dict):
 
 @lru_cache(maxsize=2)
 def _opened(tokenizer: str) -> TextEncoder:
+    # A task has one core; threads of the tokenizer's own would mostly wait for each other.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(tokenizer)
 
 
@@ -95,14 +105,14 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         def slot(p: np.ndarray) -> np.ndarray:
             return (p * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)
 
-        ranks = np.full(1 << _SLOTS, len(frequent))
+        ranks = np.full(1 << _SLOTS, len(frequent), dtype=np.int32)
         ranks[slot(frequent[::-1])] = np.arange(len(frequent))[::-1]
         rank = ranks[slot(pairs)]
         rank[np.append(frequent, 0)[rank] != pairs] = len(frequent)
-        before = np.append(len(frequent) + 1, rank[:-1])
-        after = np.append(rank[1:], len(frequent))
+        before = np.append(np.int32(len(frequent) + 1), rank[:-1])
+        after = np.append(rank[1:], np.int32(len(frequent)))
         # In a run of one pair with itself, every other place is replaced.
-        place = np.arange(len(rank))
+        place = np.arange(len(rank), dtype=np.int32)
         into_run = place - np.maximum.accumulate(np.where(rank != before, place, 0))
         first_or_even = np.where(into_run == 0, rank < before, into_run % 2 == 0)
         chosen = np.flatnonzero((rank < len(frequent)) & first_or_even & (rank <= after))
@@ -204,7 +214,7 @@ def write_token_files(
             row = {"part": part, "before": before, "ids": names, "sizes": [len(r) // 4 for r in runs]}
             return pa.RecordBatch.from_pylist([row | stored], schema=layout)
 
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SPLIT_BYTES):
             layout = pa.schema([
                 ("part", pa.int32()), ("before", pa.int64()), ("ids", pa.list_(batch["id"].type)),
                 ("sizes", pa.list_(pa.int32())), ("base", pa.int64()), ("rules", pa.binary()),

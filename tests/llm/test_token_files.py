@@ -37,6 +37,21 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(tokenizer, monkeypatch):
         assert [np.frombuffer(p, "<u4").tolist() for p in ours.encode(some)] == want
 
 
+def test_the_tokenizer_gets_few_pieces_at_once(tokenizer):
+    class Counting:
+        sizes = []
+
+        def encode_batch_fast(self, texts, **options):
+            self.sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    library, ours = Tokenizer.from_str(tokenizer), TextEncoder(tokenizer)
+    ours.tokenizer = Counting()
+    text = " ".join(f"w{i}" for i in range(7001))
+    assert np.frombuffer(ours.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert max(Counting.sizes) <= 2000 and sum(Counting.sizes) == 7001
+
+
 @pytest.mark.parametrize("shard_ids", [1 << 21, 2000, 1])
 def test_documents_are_read_back_in_order(spark, tokenizer, shard_ids):
     rows = [(i * 7 % 101, t, "x") for i, t in enumerate(TEXTS)]
