@@ -46,6 +46,15 @@ def test_kfold_and_holdout_small(spark):
         assert got == want, (start, stop, cap)
 
 
+def test_split_files_sort_each_row_once(spark, sf001, monkeypatch):
+    written = []
+    monkeypatch.setattr(ratings, "write_sorted_splits", lambda df, *_, **__: written.append(df))
+    ratings.ratings_split_files(spark, sf001)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    # The plan is read from below: rows are moved, and then copied into the splits.
+    assert plan.index("Generate explode") < plan.index("Exchange rangepartitioning")
+
+
 def test_split_files(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "splits")
     df = ratings.ratings_split_files(spark, sf001, out)
