@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from tablelab.plans import recommendations
 from tablelab.plans.census import census_tree_tuning
 from tablelab.plans.recommendations import popular_unseen, recommendation_holdout_quality
 from tablelab.streaming.ratings import RATING_SCHEMA
@@ -80,3 +81,21 @@ def test_recommendation_quality_follows_from_the_lists(spark, tmp_path):
         hits = {u: len(relevant[u] & set(shown[u])) for u in relevant}
         assert got[f"{name}_precision"] == pytest.approx(sum(hits.values()) / 10 / len(hits))
         assert got[f"{name}_recall"] == pytest.approx(sum(h / len(relevant[u]) for u, h in hits.items()) / len(hits))
+
+
+def test_only_judged_users_are_looked_up(spark, tmp_path, monkeypatch):
+    """Made-up ratings: only user 3 has test lines with a high rating."""
+    rows = [
+        (line, line % 8, line // 8, 5 if line % 8 == 3 else 2, datetime(2024, 1, 1)) for line in range(8 * 15)
+    ]
+    spark.createDataFrame(rows, RATING_SCHEMA).write.parquet(str(tmp_path / "ratings.parquet"))
+    looked_up = []
+
+    def recommend(model, seen, *args):
+        looked_up.extend((r.user_id, r.movie_id) for r in seen.collect())
+        return recommend_unseen(model, seen, *args)
+
+    recommend_unseen = recommendations.recommend_unseen
+    monkeypatch.setattr(recommendations, "recommend_unseen", recommend)
+    assert recommendation_holdout_quality(spark, str(tmp_path)).first().users == 1
+    assert sorted(looked_up) == [(3, film) for film in range(10, 15)]
